@@ -312,12 +312,13 @@ def target_encode_cross_fit(df: DataFrame, category: str, label: str, fold: str,
     require_columns(df, [category, label, fold])
     rows = df.where(F.col(label).isNotNull())
     per_fold = rows.groupBy(fold).agg(*_target_sums(rows, label))
-    totals = per_fold.agg(F.sum("_n").alias("_N"), F.sum("_s").alias("_S"), F.sum("_ss").alias("_SS"))
+    totals = per_fold.agg(F.sum("_n").alias("_tot_n"), F.sum("_s").alias("_tot_s"),
+                          F.sum("_ss").alias("_tot_ss"))
     folds = per_fold.crossJoin(totals).select(
         fold,
-        ((F.col("_S") - F.col("_s")) / (F.col("_N") - F.col("_n"))).alias("_mu"),
-        (F.col("_SS") - F.col("_ss")).alias("_oss"),
-        (F.col("_N") - F.col("_n")).alias("_on"),
+        ((F.col("_tot_s") - F.col("_s")) / (F.col("_tot_n") - F.col("_n"))).alias("_mu"),
+        (F.col("_tot_ss") - F.col("_ss")).alias("_oss"),
+        (F.col("_tot_n") - F.col("_n")).alias("_on"),
     ).select(fold, "_mu", (F.col("_oss") / F.col("_on") - F.col("_mu") * F.col("_mu")).alias("_s2"))
     cat_fold = rows.groupBy(category, fold).agg(*_target_sums(rows, label))
     by_cat = Window.partitionBy(category)

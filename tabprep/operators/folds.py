@@ -44,6 +44,5 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int
     ranked = rows.join(F.broadcast(offsets), [label, bucket], "left").withColumn(
         "_rank", F.col("_offset") + F.row_number().over(within)
     )
-    return ranked.withColumn(out, (((F.col("_rank") - 1) % k) + 1).cast("int")).drop(
-        digest, bucket, "_offset", "_rank"
-    )
+    fold = (((F.col("_rank") - 1) % k) + 1).cast("int").alias(out)
+    return ranked.select(*df.columns, fold)
