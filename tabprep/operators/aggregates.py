@@ -174,3 +174,19 @@ def median_pivot(df: DataFrame, row_key: str, col_key: str, value: str,
         .agg(F.first("_m"))
         .select(row_key, *[F.col(str(v)).alias(f"{prefix}{v}") for v in col_values])
     )
+
+
+def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name_col: str,
+                    value_col: str) -> DataFrame:
+    """Wide to long: one row per (ids..., column) holding that column's value."""
+    return df.unpivot(list(ids), list(columns), name_col, value_col)
+
+
+def rank_by_mean(df: DataFrame, key: str, value: str, mean_out: str, rank_out: str) -> DataFrame:
+    """Mean of ``value`` per ``key``, ranked 1.. by descending mean, ties by key ascending.
+
+    The ranking window runs over one row per key (features, not data rows).
+    """
+    means = df.groupBy(key).agg(F.avg(value).alias(mean_out))
+    order = Window.orderBy(F.col(mean_out).desc(), F.col(key).asc())
+    return means.withColumn(rank_out, F.row_number().over(order).cast("int"))

@@ -64,7 +64,10 @@ def run_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     if out_dir is None and settings is None and memo in _RUNS:
         return _RUNS[memo]
     out_dir = out_dir or run_dir(spark, "cross_validation")
-    matrix, names, fitted = pooled_matrix(spark, data_dir)
+    matrix, names, (cleaner, feats, chain) = pooled_matrix(spark, data_dir)
+    cleaner.write().overwrite().save(f"{out_dir}/state/cleaner")
+    feats.write().overwrite().save(f"{out_dir}/state/features")
+    chain.write().overwrite().save(f"{out_dir}/state/encoding")
     width = len(names)
     train = matrix.where(F.col("split") == "train")
     fold_of = assign_folds(train.select(KEY, LABEL), KEY, LABEL, folds, FOLD_SEED).select(KEY, "fold")

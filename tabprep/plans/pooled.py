@@ -248,6 +248,8 @@ class PooledFeaturesModel(Model, _FeatureParams, StatefulStage):
 class _RouterParams(Params):
     keyCols = Param(Params._dummy(), "keyCols", "columns carried through untouched",
                     TypeConverters.toListString)
+    leadCols = Param(Params._dummy(), "leadCols", "numeric features placed first",
+                     TypeConverters.toListString)
     ordinalCols = Param(Params._dummy(), "ordinalCols", "ordinal-coded columns", TypeConverters.toListString)
     oneHotCols = Param(Params._dummy(), "oneHotCols", "one-hot columns", TypeConverters.toListString)
     passthroughCols = Param(Params._dummy(), "passthroughCols", "columns kept as they are",
@@ -255,7 +257,7 @@ class _RouterParams(Params):
 
     def __init__(self):
         super().__init__()
-        self._setDefault(keyCols=[], ordinalCols=[], oneHotCols=[], passthroughCols=[])
+        self._setDefault(keyCols=[], leadCols=[], ordinalCols=[], oneHotCols=[], passthroughCols=[])
 
 
 def slot(position: int) -> str:
@@ -278,16 +280,17 @@ class ColumnRouter(Estimator, _RouterParams, StatefulStage):
     column is dropped.
     """
 
-    def __init__(self, keyCols=None, ordinalCols=None, oneHotCols=None, passthroughCols=None):
+    def __init__(self, keyCols=None, ordinalCols=None, oneHotCols=None, passthroughCols=None,
+                 leadCols=None):
         super().__init__()
-        for name, value in (("keyCols", keyCols), ("ordinalCols", ordinalCols),
+        for name, value in (("keyCols", keyCols), ("leadCols", leadCols), ("ordinalCols", ordinalCols),
                             ("oneHotCols", oneHotCols), ("passthroughCols", passthroughCols)):
             if value is not None:
                 self._set(**{name: list(value)})
 
     def _fit(self, df: DataFrame) -> "ColumnRouterModel":
         g = self.getOrDefault
-        require_columns(df, [*g(self.keyCols), *g(self.ordinalCols), *g(self.oneHotCols),
+        require_columns(df, [*g(self.keyCols), *g(self.leadCols), *g(self.ordinalCols), *g(self.oneHotCols),
                              *g(self.passthroughCols)])
         model = ColumnRouterModel()
         self._copyValues(model)
@@ -305,7 +308,7 @@ class ColumnRouterModel(Model, _RouterParams, StatefulStage):
     def feature_names(self) -> list[str]:
         g = self.getOrDefault
         one_hot = self._onehot.feature_names() if self._onehot else []
-        return [*g(self.ordinalCols), *one_hot, *g(self.passthroughCols)]
+        return [*g(self.leadCols), *g(self.ordinalCols), *one_hot, *g(self.passthroughCols)]
 
     def _get_state(self):
         return {
@@ -323,7 +326,7 @@ class ColumnRouterModel(Model, _RouterParams, StatefulStage):
     def _transform(self, df: DataFrame) -> DataFrame:
         g = self.getOrDefault
         cols = [F.col(c) for c in g(self.keyCols)]
-        feats = []
+        feats = [F.col(c).cast("double") for c in g(self.leadCols)]
         if self._ordinal:
             feats += [self._ordinal.code(c, F.col(c)) for c in g(self.ordinalCols)]
         if self._onehot:
