@@ -137,7 +137,8 @@ def roc_interpolate(points: DataFrame, groups: Sequence[str], steps: int = GRID_
     inner = seg.where(F.col("_fp_b").isNotNull()).withColumn("_lo", lo).withColumn("_hi", hi).where(
         F.col("_lo") <= F.col("_hi")
     )
-    inner = inner.withColumn("grid_index", F.explode(F.sequence("_lo", "_hi")).cast("int"))
+    inner = inner.withColumn("grid_index", F.explode(F.sequence("_lo", "_hi")))
+    inner = inner.withColumn("grid_index", F.col("grid_index").cast("int"))
     P = F.col("_P").cast("double")
     fa, fb = F.col("fp").cast("double") / n, F.col("_fp_b").cast("double") / n
     ta, tb = F.col("_tmax").cast("double") / P, F.col("_tb").cast("double") / P
