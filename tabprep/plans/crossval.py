@@ -10,6 +10,7 @@ serves them all within a session.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -75,13 +76,12 @@ def run_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     test = matrix.where(F.col("split") == "test").select(KEY, "features").persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
-    fits, imps, oob = [], [], []
-    for f in range(1, folds + 1):
+    def fit_fold(f: int):
         fit_rows = train.where(F.col("fold") != f)
         model = rf.forest(width, LABEL, settings).fit(fit_rows)
         model.write().overwrite().save(f"{out_dir}/models/fold={f}")
-        fits.append((f, total - sizes.get(f, 0), model.getNumTrees, rf.tree_depth(model), width))
-        imps += [(n, f, v) for n, v in rf.importances(model, names)]
+        fit = (f, total - sizes.get(f, 0), model.getNumTrees, rf.tree_depth(model), width)
+        imps = [(n, f, v) for n, v in rf.importances(model, names)]
         scored = rf.positive_probability(model.transform(train)).select(
             F.lit(f).alias("fold"),
             F.when(F.col("fold") == f, "validation").otherwise("fit").alias("role"),
@@ -93,13 +93,21 @@ def run_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None
         )
         scored.unionByName(tested).write.mode("overwrite").parquet(f"{out_dir}/probabilities/fold={f}")
         oob_p = rf.oob_scores(fit_rows, KEY, LABEL, width, oob_bags, FOREST_SEED + 1000 * f, settings)
-        fit_labels = fit_rows.select(KEY, LABEL)
-        judged = fit_labels.join(oob_p, KEY, "left").agg(
+        judged = fit_rows.select(KEY, LABEL).join(oob_p, KEY, "left").agg(
             F.avg(F.when(F.col("oob_p").isNotNull(),
                          ((F.col("oob_p") >= 0.5).cast("int") == F.col(LABEL)).cast("double"))).alias("acc"),
             F.avg(F.col("oob_p").isNotNull().cast("double")).alias("cov"),
         ).first()
-        oob.append((f, judged["acc"], judged["cov"]))
+        return fit, imps, (f, judged["acc"], judged["cov"])
+
+    # Folds are independent distributed fits over the same cached matrix; running
+    # them concurrently overlaps one fit's driver-side split search with the
+    # others' executor work.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        results = list(pool.map(fit_fold, range(1, folds + 1)))
+    fits = [r[0] for r in results]
+    imps = [row for r in results for row in r[1]]
+    oob = [r[2] for r in results]
     train.unpersist()
     test.unpersist()
     spark.createDataFrame(fits, "fold int, fit_rows bigint, trees int, max_depth int, features int") \

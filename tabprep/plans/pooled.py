@@ -83,6 +83,7 @@ class PassengerCleaner(Estimator, _CleanerParams, StatefulStage):
         model = PassengerCleanerModel()
         self._copyValues(model)
         model._age = materialize(group_statistic(train, ["Sex", "Pclass"], "Age", "median", "_age"))
+        model._age_rows = model._age.count()
         model._fare = materialize(
             group_statistic(fare_rows, ["Pclass", "SibSp", "Parch"], "Fare", "median", "_fare")
         )
@@ -98,17 +99,18 @@ class PassengerCleanerModel(Model, _CleanerParams, StatefulStage):
     def __init__(self):
         super().__init__()
         self._age = self._fare = None
-        self._fare_rows = None
+        self._age_rows = self._fare_rows = None
         self._mode = None
 
     def _get_state(self):
-        return {"mode": self._mode, "fare_rows": self._fare_rows}
+        return {"mode": self._mode, "age_rows": self._age_rows, "fare_rows": self._fare_rows}
 
     def _get_frames(self):
         return {"age_medians": self._age, "fare_medians": self._fare}
 
     def _set_state(self, state, frames):
         self._mode, self._fare_rows = state["mode"], state["fare_rows"]
+        self._age_rows = state.get("age_rows")
         self._age, self._fare = frames["age_medians"], frames["fare_medians"]
 
     @property
@@ -116,7 +118,7 @@ class PassengerCleanerModel(Model, _CleanerParams, StatefulStage):
         return self._mode
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        out = sized_join(rows, self._age, ["Sex", "Pclass"], 10_000)
+        out = sized_join(rows, self._age, ["Sex", "Pclass"], self._age_rows)
         out = sized_join(out, self._fare, ["Pclass", "SibSp", "Parch"], self._fare_rows)
         out = out.withColumns(
             {
@@ -168,7 +170,6 @@ class PooledFeatures(Estimator, _FeatureParams, StatefulStage):
             check_distinct_edges(column, edges[column])
         model._edges = edges
         tickets = materialize(group_frequency(rows, "Ticket", "TicketFrequency"))
-        model._tickets, model._ticket_rows = tickets, tickets.count()
         derived = rows.select(
             "split", LABEL, "Ticket",
             surname("Name", ",").alias("Family"),
@@ -176,37 +177,37 @@ class PooledFeatures(Estimator, _FeatureParams, StatefulStage):
         ).join(tickets, "Ticket", "left")
         fam = shared_group_rate_table(derived, "Family", "FamilySize", LABEL)
         tkt = shared_group_rate_table(derived, "Ticket", "TicketFrequency", LABEL)
+        # one table per ticket (count and rate), so rows are shuffled on Ticket once
+        ticket_stats = tickets.join(tkt.withColumnRenamed("_rate", "TicketSurvivalRate"), "Ticket", "left")
+        model._tickets = materialize(ticket_stats)
         model._family = materialize(fam.withColumnRenamed("_rate", "FamilySurvivalRate"))
-        model._ticket = materialize(tkt.withColumnRenamed("_rate", "TicketSurvivalRate"))
-        model._family_rows, model._ticket_rate_rows = model._family.count(), model._ticket.count()
+        model._ticket_rows, model._family_rows = model._tickets.count(), model._family.count()
         prior = _train(rows).agg(F.avg(LABEL).alias("p")).first()["p"]
         model._prior = prior
         return model
 
 
 class PooledFeaturesModel(Model, _FeatureParams, StatefulStage):
-    _FRAMES = ("tickets", "family_rates", "ticket_rates")
+    _FRAMES = ("tickets", "family_rates")
 
     def __init__(self):
         super().__init__()
         self._edges: dict[str, list[float]] = {}
-        self._tickets = self._family = self._ticket = None
-        self._ticket_rows = self._family_rows = self._ticket_rate_rows = None
+        self._tickets = self._family = None
+        self._ticket_rows = self._family_rows = None
         self._prior = None
 
     def _get_state(self):
         return {"edges": self._edges, "prior": self._prior, "ticket_rows": self._ticket_rows,
-                "family_rows": self._family_rows, "ticket_rate_rows": self._ticket_rate_rows}
+                "family_rows": self._family_rows}
 
     def _get_frames(self):
-        return {"tickets": self._tickets, "family_rates": self._family, "ticket_rates": self._ticket}
+        return {"tickets": self._tickets, "family_rates": self._family}
 
     def _set_state(self, state, frames):
         self._edges, self._prior = state["edges"], state["prior"]
         self._ticket_rows, self._family_rows = state["ticket_rows"], state["family_rows"]
-        self._ticket_rate_rows = state["ticket_rate_rows"]
         self._tickets, self._family = frames["tickets"], frames["family_rates"]
-        self._ticket = frames["ticket_rates"]
 
     @property
     def edges(self):
@@ -224,7 +225,6 @@ class PooledFeaturesModel(Model, _FeatureParams, StatefulStage):
         )
         out = sized_join(out, self._tickets, ["Ticket"], self._ticket_rows)
         out = sized_join(out, self._family, ["Family"], self._family_rows)
-        out = sized_join(out, self._ticket, ["Ticket"], self._ticket_rate_rows)
         fam_na = F.col("FamilySurvivalRate").isNotNull().cast("double")
         tkt_na = F.col("TicketSurvivalRate").isNotNull().cast("double")
         fam = F.coalesce(F.col("FamilySurvivalRate"), prior)
@@ -511,3 +511,88 @@ def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.when(F.col(LABEL).isNotNull(), "train").otherwise("test").alias("split"),
         KEY, LABEL, "position", "feature", "value",
     )
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the three command jobs' results
+# ----------------------------------------------------------------------------
+
+def _sql():
+    from .derived import DECK_SQL, RAW_TITLE_SQL
+    from .profiles import DISTINCT_TEST, DISTINCT_TRAIN
+    from .sqlparts import edges_sql
+
+    prepare = f"""
+WITH r AS (SELECT 'train' AS split, * FROM {DISTINCT_TRAIN}
+           UNION ALL SELECT 'test', PassengerId, NULL::INTEGER, Pclass, Name, Sex, Age, SibSp, Parch, Ticket,
+                            Fare, Cabin, Embarked FROM {DISTINCT_TEST}),
+am AS (SELECT Sex, Pclass, median(Age) AS am FROM r
+       WHERE split = 'train' AND Sex IS NOT NULL AND Pclass IS NOT NULL GROUP BY ALL),
+fm AS (SELECT Pclass, SibSp, Parch, median(Fare) AS fm FROM r
+       WHERE split = 'train' AND Pclass IS NOT NULL AND SibSp IS NOT NULL AND Parch IS NOT NULL GROUP BY ALL),
+em AS (SELECT Embarked FROM r WHERE Embarked IS NOT NULL GROUP BY Embarked
+       ORDER BY count(*) DESC, Embarked COLLATE "C" LIMIT 1)
+SELECT split, PassengerId, Survived, Pclass, Name, Sex, coalesce(Age, am) AS Age, SibSp, Parch, Ticket,
+       coalesce(Fare, fm) AS Fare, coalesce(Embarked, (SELECT Embarked FROM em)) AS Embarked, {DECK_SQL} AS Deck
+FROM r LEFT JOIN am USING (Sex, Pclass) LEFT JOIN fm USING (Pclass, SibSp, Parch)"""
+
+    features = f"""
+WITH c AS ({prepare}),
+{edges_sql('c', 'Age', AGE_BINS, 'ea')},
+{edges_sql('c', 'Fare', FARE_BINS, 'ef')},
+d AS (SELECT c.*, regexp_replace(split_part(Name, ',', 1), '[[:punct:]]', '', 'g') AS Family,
+             SibSp + Parch + 1 AS FamilySize, {RAW_TITLE_SQL} AS RawTitle,
+             count(Ticket) OVER (PARTITION BY Ticket) AS TicketFrequency FROM c),
+p AS (SELECT avg(Survived) AS prior FROM d WHERE split = 'train'),
+fam AS (SELECT Family, avg(Survived) FILTER (WHERE split = 'train') AS rate FROM d
+        WHERE Family IS NOT NULL GROUP BY Family
+        HAVING count(*) FILTER (WHERE split = 'train') > 0 AND count(*) FILTER (WHERE split = 'test') > 0
+           AND avg(FamilySize) FILTER (WHERE split = 'train') > 1),
+tkt AS (SELECT Ticket, avg(Survived) FILTER (WHERE split = 'train') AS rate FROM d
+        WHERE Ticket IS NOT NULL GROUP BY Ticket
+        HAVING count(*) FILTER (WHERE split = 'train') > 0 AND count(*) FILTER (WHERE split = 'test') > 0
+           AND avg(TicketFrequency) FILTER (WHERE split = 'train') > 1),
+tg AS (SELECT DISTINCT raw_value, group_value FROM category_groups WHERE field = 'Title')
+SELECT d.split, d.PassengerId, d.Survived, d.Pclass, d.Sex,
+       CASE WHEN d.Age IS NOT NULL THEN
+         (SELECT count(*) FROM ea WHERE i BETWEEN 1 AND {AGE_BINS - 1} AND edge < d.Age)::INTEGER END AS Age,
+       CASE WHEN d.Fare IS NOT NULL THEN
+         (SELECT count(*) FROM ef WHERE i BETWEEN 1 AND {FARE_BINS - 1} AND edge < d.Fare)::INTEGER END AS Fare,
+       d.Embarked, d.Deck,
+       CASE WHEN FamilySize = 1 THEN 'Alone' WHEN FamilySize <= 4 THEN 'Small'
+            WHEN FamilySize <= 6 THEN 'Medium' WHEN FamilySize > 6 THEN 'Large' END AS FamilySizeGroup,
+       CASE WHEN d.Ticket IS NOT NULL THEN TicketFrequency END AS TicketFrequency,
+       coalesce(tg.group_value, d.RawTitle) AS Title,
+       coalesce(d.RawTitle = 'Mrs', false)::INTEGER AS IsMarried,
+       (coalesce(fam.rate, p.prior) + coalesce(tkt.rate, p.prior)) / 2 AS SurvivalRate,
+       ((fam.rate IS NOT NULL)::DOUBLE + (tkt.rate IS NOT NULL)::DOUBLE) / 2 AS SurvivalRateNA
+FROM d LEFT JOIN fam USING (Family) LEFT JOIN tkt USING (Ticket) CROSS JOIN p
+LEFT JOIN tg ON tg.raw_value = d.RawTitle"""
+
+    ordinal = [f"""
+SELECT split, PassengerId, Survived, {i + 1} AS grp, 0 AS sub, '{c}' AS feature,
+       CASE WHEN {c} IS NOT NULL THEN (SELECT count(DISTINCT t.{c}) FROM f t
+                                      WHERE t.split = 'train' AND t.{c} < f.{c})::DOUBLE END AS v
+FROM f""" for i, c in enumerate(ORDINAL)]
+    onehot = [f"""
+SELECT f.split, f.PassengerId, f.Survived, {len(ORDINAL) + i + 1} AS grp,
+       row_number() OVER (PARTITION BY f.PassengerId ORDER BY l.lv COLLATE "C" NULLS LAST) AS sub,
+       '{c}_' || coalesce(l.lv, 'null') AS feature,
+       CASE WHEN l.lv IS NULL THEN (f.{c} IS NULL)::DOUBLE ELSE coalesce(f.{c} = l.lv, false)::DOUBLE END AS v
+FROM f CROSS JOIN (SELECT DISTINCT {c} AS lv FROM f WHERE split = 'train') l""" for i, c in enumerate(CATEGORICAL)]
+    passthrough = [f"""
+SELECT split, PassengerId, Survived, {len(ORDINAL) + len(CATEGORICAL) + i + 1} AS grp, 0 AS sub,
+       '{c}' AS feature, {c}::DOUBLE AS v FROM f""" for i, c in enumerate(PASSTHROUGH)]
+    engineer = f"""
+WITH f AS ({features}),
+lng AS ({' UNION ALL '.join(ordinal + onehot + passthrough)}),
+pos AS (SELECT DISTINCT grp, sub, feature FROM lng),
+num AS (SELECT grp, sub, feature, row_number() OVER (ORDER BY grp, sub) AS position FROM pos),
+mom AS (SELECT feature, avg(v) AS m, stddev_pop(v) AS s FROM lng WHERE split = 'train' GROUP BY feature)
+SELECT lng.split, lng.PassengerId, lng.Survived, num.position::INTEGER AS position, lng.feature,
+       (lng.v - mom.m) / CASE WHEN mom.s = 0 THEN 1 ELSE mom.s END AS value
+FROM lng JOIN num USING (grp, sub, feature) JOIN mom USING (feature)"""
+    return prepare, features, engineer
+
+
+PREPARE_DATA_SQL, CREATE_FEATURES_SQL, ENGINEER_FEATURES_SQL = _sql()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabprep.plans import derived, encoding, imputation, profiles, relational
+from tabprep.plans import derived, encoding, imputation, pooled, profiles, relational
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -60,3 +60,18 @@ def test_job_matches_sql(spark, duck, job, sql):
     cols = [d[0] for d in duck.description]
     assert df.columns == cols
     assert_same_rows(df, rows)
+
+
+COMMANDS = [
+    (pooled.prepare_data, pooled.PREPARE_DATA_SQL),
+    (pooled.create_features, pooled.CREATE_FEATURES_SQL),
+    (pooled.engineer_features, pooled.ENGINEER_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", COMMANDS, ids=[c[0].__name__ for c in COMMANDS])
+def test_command_matches_sql(spark, duck, job, sql):
+    df = job(spark, data_dir())
+    rows = duck.execute(sql).fetchall()
+    assert df.columns == [d[0] for d in duck.description]
+    assert_same_rows(df, rows)
