@@ -24,7 +24,7 @@ SURNAME_SQL = "regexp_replace(split_part(Name, ', ', 1), '[[:punct:]]', '', 'g')
 
 def prefix_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deck band from the cabin's first character (M when there is no cabin)."""
-    rows = read_passengers(spark, data_dir)
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Cabin"])
     return rows.select("PassengerId", "Cabin", text.deck("Cabin").alias("Deck"))
 
 
@@ -32,7 +32,7 @@ PREFIX_CATEGORY_SQL = f"SELECT PassengerId, Cabin, {DECK_SQL} AS Deck FROM {BOTH
 
 
 def household_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_passengers(spark, data_dir)
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "SibSp", "Parch"])
     return rows.select("PassengerId", bands.household_size().alias("FamilySize"))
 
 
@@ -41,7 +41,8 @@ HOUSEHOLD_SIZE_SQL = f"SELECT PassengerId, SibSp + Parch + 1 AS FamilySize FROM
 
 def fixed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household size with right-closed fixed bands (sizes <= 0 give NULL)."""
-    rows = read_passengers(spark, data_dir).withColumn("FamilySize", bands.household_size())
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "SibSp", "Parch"]).withColumn(
+        "FamilySize", bands.household_size())
     return rows.select("PassengerId", "FamilySize", bands.fixed_bins("FamilySize").alias("FamilySizeGroup"))
 
 
@@ -57,7 +58,8 @@ FROM (SELECT PassengerId, SibSp + Parch + 1 AS FamilySize FROM {BOTH})
 
 def case_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household size banded by first match (sizes <= 0 are Small)."""
-    rows = read_passengers(spark, data_dir).withColumn("FamilySize", bands.household_size())
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "SibSp", "Parch"]).withColumn(
+        "FamilySize", bands.household_size())
     return rows.select("PassengerId", "FamilySize", bands.case_bands("FamilySize").alias("FamilySizeGroup"))
 
 
@@ -70,7 +72,7 @@ FROM (SELECT PassengerId, SibSp + Parch + 1 AS FamilySize FROM {BOTH})
 
 
 def extract_surname(spark: SparkSession, data_dir: str, separator: str = ", ") -> DataFrame:
-    rows = read_passengers(spark, data_dir)
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Name"])
     return rows.select("PassengerId", "Name", text.surname("Name", separator).alias("Family"))
 
 
@@ -78,7 +80,7 @@ EXTRACT_SURNAME_SQL = f"SELECT PassengerId, Name, {SURNAME_SQL} AS Family FROM {
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_passengers(spark, data_dir)
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Name"])
     return rows.select("PassengerId", "Name", text.raw_title("Name").alias("RawTitle"))
 
 
@@ -91,7 +93,7 @@ def merge_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     The lookup is joined (not inlined), so it may grow without a code change;
     Spark broadcasts it when its measured size is small.
     """
-    rows = read_passengers(spark, data_dir).select(
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Name"]).select(
         "PassengerId", text.raw_title("Name").alias("RawTitle")
     )
     lookup = read_category_groups(spark, data_dir).where(F.col("field") == "Title").select(
@@ -112,7 +114,7 @@ LEFT JOIN (SELECT DISTINCT raw_value, group_value FROM category_groups WHERE fie
 
 def equality_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Married flag: the raw (unmerged) title is exactly 'Mrs'."""
-    rows = read_passengers(spark, data_dir)
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Name"])
     return rows.select("PassengerId", text.equals_flag(text.raw_title("Name"), "Mrs").alias("IsMarried"))
 
 

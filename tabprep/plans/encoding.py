@@ -32,7 +32,7 @@ def quantile_bins_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Equal edges fail the job before any row is binned.
     """
-    rows = read_passengers(spark, data_dir).select("PassengerId", "Age", "Fare")
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Age", "Fare"]).drop("split")
     binned, _ = binning.pooled_bins(rows, {"Age": 10, "Fare": 13}, out={"Age": "AgeBin", "Fare": "FareBin"})
     return binned.select("PassengerId", "AgeBin", "FareBin")
 
@@ -97,7 +97,7 @@ FROM c
 
 def approx_quantile_bins(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Fare bins (13) from approximate edges: rank error at most n/accuracy per edge."""
-    rows = read_passengers(spark, data_dir).select("PassengerId", "Fare")
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Fare"]).drop("split")
     inner = binning.approx_edges(rows, "Fare", 13, accuracy)
     return rows.select("PassengerId", binning.approx_bin("Fare", inner).alias("FareBin"))
 
@@ -105,8 +105,11 @@ def approx_quantile_bins(spark: SparkSession, data_dir: str, accuracy: int = 10_
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pclass and Embarked coded by rank among train values; unseen values fail."""
     model = OrdinalEncoder(inputCols=["Pclass", "Embarked"],
-                           outputCols=["PclassCode", "EmbarkedCode"]).fit(read_train(spark, data_dir))
-    return model.transform(read_passengers(spark, data_dir)).select("PassengerId", "PclassCode", "EmbarkedCode")
+                           outputCols=["PclassCode", "EmbarkedCode"])
+    cols = ["PassengerId", "Pclass", "Embarked"]
+    model = model.fit(read_train(spark, data_dir, columns=cols))
+    rows = read_passengers(spark, data_dir, columns=cols)
+    return model.transform(rows).select("PassengerId", "PclassCode", "EmbarkedCode")
 
 
 ORDINAL_ENCODE_SQL = f"""
@@ -124,7 +127,8 @@ ONE_HOT_COLUMNS = ["Sex", "Embarked", "Deck"]
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sex, Embarked and Deck one-hot over train levels (NULL a level, last), long form."""
-    rows = read_passengers(spark, data_dir).withColumn("Deck", text.deck("Cabin"))
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Sex", "Embarked", "Cabin"]).withColumn(
+        "Deck", text.deck("Cabin"))
     model = OneHotEncoder(inputCols=ONE_HOT_COLUMNS).fit(rows.where(F.col("split") == "train"))
     names = model.feature_names()
     wide = rows.select("PassengerId", *[
@@ -155,8 +159,8 @@ SCALED = ["Pclass", "Age", "SibSp", "Parch", "Fare"]
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-score Pclass, Age, SibSp, Parch and Fare with train mean and population sd."""
-    model = StandardScaler(inputCols=SCALED).fit(read_train(spark, data_dir))
-    rows = read_passengers(spark, data_dir)
+    model = StandardScaler(inputCols=SCALED).fit(read_train(spark, data_dir, columns=SCALED))
+    rows = read_passengers(spark, data_dir, columns=SCALED)
     return model.transform(rows).select("PassengerId", "split", *[F.col(c).cast("double") for c in SCALED])
 
 
@@ -175,9 +179,9 @@ STANDARD_SCALE_SQL = (
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surname codes for test passengers from the train label, shrunk to the prior."""
-    train = read_train(spark, data_dir).withColumn("Family", text.surname("Name"))
+    train = read_train(spark, data_dir, columns=["Name", "Survived"]).withColumn("Family", text.surname("Name"))
     model = TargetEncoder(categoryCol="Family", labelCol="Survived", outputCol="FamilyCode").fit(train)
-    test = read_test(spark, data_dir).withColumn("Family", text.surname("Name"))
+    test = read_test(spark, data_dir, columns=["Name"]).withColumn("Family", text.surname("Name"))
     return model.transform(test).select("PassengerId", "Family", "FamilyCode")
 
 
@@ -201,7 +205,7 @@ LEFT JOIN code ON t.Family IS NOT DISTINCT FROM code.Family
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded class-balanced folds 1..5 of the labelled passengers."""
-    train = read_train(spark, data_dir).select("PassengerId", "Survived")
+    train = read_train(spark, data_dir, columns=["Survived"])
     return assign_folds(train, "PassengerId", "Survived", FOLDS, FOLD_SEED)
 
 
@@ -215,7 +219,7 @@ FROM {DISTINCT_TRAIN}
 
 def target_encode_cross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold surname codes for labelled passengers (own label never used)."""
-    train = read_train(spark, data_dir).withColumn("Family", text.surname("Name"))
+    train = read_train(spark, data_dir, columns=["Name", "Survived"]).withColumn("Family", text.surname("Name"))
     folded = assign_folds(train, "PassengerId", "Survived", FOLDS, FOLD_SEED)
     return cross_fit(folded, "Family", "Survived", "fold", "FamilyCode").select(
         "PassengerId", "fold", "Family", "FamilyCode"
@@ -274,7 +278,7 @@ def chain_fit_transform(spark: SparkSession, data_dir: str, path: str | None = N
 def function_stage(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The deck rule as a saveable stage of a chain: fit, save, reload, apply."""
     stage = ExpressionStage(outputCol="Deck", expression=text.deck_sql("Cabin"), dropCols=["Cabin"])
-    rows = read_passengers(spark, data_dir)
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Cabin"])
     model = Pipeline(stages=[stage]).fit(rows)
     path = path or run_dir(spark, "deck_stage")
     model.write().overwrite().save(path)
@@ -288,7 +292,7 @@ def column_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route raw passenger columns to encoders side by side: ordinal Pclass,
     one-hot Sex and Embarked, passthrough SibSp, Parch; other columns dropped.
     Returns the long matrix of both splits."""
-    rows = read_passengers(spark, data_dir)
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Pclass", "Sex", "Embarked", "SibSp", "Parch"])
     router = pooled.ColumnRouter(keyCols=["split", "PassengerId"], ordinalCols=["Pclass"],
                                  oneHotCols=["Sex", "Embarked"], passthroughCols=["SibSp", "Parch"])
     model = router.fit(rows.where(F.col("split") == "train"))

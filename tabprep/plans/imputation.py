@@ -16,8 +16,7 @@ def impute_group_median(spark: SparkSession, data_dir: str, scope: str = "all")
     ``scope`` = 'all' learns the medians over both splits, 'train' over
     labelled rows only.  ``Imputed`` marks filled rows.
     """
-    rows = read_passengers(spark, data_dir).select("split", "PassengerId", "Pclass", "SibSp",
-                                                   "Parch", "Fare")
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Pclass", "SibSp", "Parch", "Fare"])
     fit = rows if scope == "all" else rows.where(F.col("split") == "train")
     out = fill_median(rows, "Fare", ["Pclass", "SibSp", "Parch"], fit_rows=fit, flag="Imputed")
     return out.select("PassengerId", "Fare", "Imputed")
@@ -36,9 +35,10 @@ FROM r LEFT JOIN m USING (Pclass, SibSp, Parch)
 def impute_within_class(spark: SparkSession, data_dir: str, strategy: str = "mean") -> DataFrame:
     """Learn mean age per (Sex, Pclass) on train; fill the test passengers' missing ages."""
     model = WithinClassImputer(column="Age", classCols=["Sex", "Pclass"], strategy=strategy).fit(
-        read_train(spark, data_dir)
+        read_train(spark, data_dir, columns=["Sex", "Pclass", "Age"])
     )
-    return model.transform(read_test(spark, data_dir)).select("PassengerId", "Sex", "Pclass", "Age")
+    test = read_test(spark, data_dir, columns=["Sex", "Pclass", "Age"])
+    return model.transform(test).select("PassengerId", "Sex", "Pclass", "Age")
 
 
 IMPUTE_WITHIN_CLASS_SQL = f"""
@@ -51,8 +51,9 @@ LEFT JOIN (SELECT Sex, Pclass, avg(Age) AS a FROM {DISTINCT_TRAIN}
 
 def impute_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill NULL fares of both tables with the train mean fare."""
-    model = WithinClassImputer(column="Fare", strategy="mean").fit(read_train(spark, data_dir))
-    return model.transform(read_passengers(spark, data_dir)).select("PassengerId", "Fare")
+    cols = ["PassengerId", "Fare"]
+    model = WithinClassImputer(column="Fare", strategy="mean").fit(read_train(spark, data_dir, columns=cols))
+    return model.transform(read_passengers(spark, data_dir, columns=cols)).select(*cols)
 
 
 IMPUTE_GLOBAL_SQL = f"""
@@ -63,8 +64,9 @@ FROM (SELECT PassengerId, Fare FROM {DISTINCT_TRAIN} UNION ALL SELECT PassengerI
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill NULL ports of both tables with the train's most frequent port."""
-    model = ModeImputer(column="Embarked").fit(read_train(spark, data_dir))
-    return model.transform(read_passengers(spark, data_dir)).select("PassengerId", "Embarked")
+    cols = ["PassengerId", "Embarked"]
+    model = ModeImputer(column="Embarked").fit(read_train(spark, data_dir, columns=cols))
+    return model.transform(read_passengers(spark, data_dir, columns=cols)).select(*cols)
 
 
 IMPUTE_MODE_SQL = f"""
@@ -78,7 +80,7 @@ FROM (SELECT PassengerId, Embarked FROM {DISTINCT_TRAIN}
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (split, Sex, Pclass): rows, ages imputed and mean age after train-median imputation."""
-    rows = read_passengers(spark, data_dir).select("split", "Sex", "Pclass", "Age")
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Sex", "Pclass", "Age"])
     train = rows.where(F.col("split") == "train")
     filled = fill_median(rows.withColumn("_was_null", F.col("Age").isNull()), "Age",
                          ["Sex", "Pclass"], fit_rows=train)

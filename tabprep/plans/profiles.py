@@ -22,7 +22,7 @@ DISTINCT_TEST = "(SELECT DISTINCT * FROM passenger_test)"
 
 def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median age per (Sex, Pclass) over labelled passengers, with the non-null count."""
-    train = read_train(spark, data_dir)
+    train = read_train(spark, data_dir, columns=["Sex", "Pclass", "Age"])
     return agg.exact_median(train, ["Sex", "Pclass"], "Age", "AgeMedian", count_out="NonNull")
 
 
@@ -34,7 +34,8 @@ FROM {DISTINCT_TRAIN} GROUP BY Sex, Pclass
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, mean household size and survival rate per surname (text before ',')."""
-    train = read_train(spark, data_dir).withColumn("Family", surname("Name", ","))
+    train = read_train(spark, data_dir, columns=["Name", "SibSp", "Parch", "Survived"]).withColumn(
+        "Family", surname("Name", ","))
     return agg.group_mean(
         train, ["Family"], {"MeanFamilySize": household_size(), "SurvivalMean": F.col("Survived")}
     )
@@ -50,7 +51,7 @@ FROM {DISTINCT_TRAIN} GROUP BY 1
 
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival prior and the mean and exact median of Age and Fare."""
-    train = read_train(spark, data_dir).select("Survived", "Age", "Fare")
+    train = read_train(spark, data_dir, columns=["Survived", "Age", "Fare"])
     base = train.agg(
         F.count(F.lit(1)).alias("Rows"), F.avg("Survived").alias("Prior"),
         F.avg("Age").alias("AgeMean"), F.avg("Fare").alias("FareMean"),
@@ -71,7 +72,7 @@ FROM {DISTINCT_TRAIN}
 
 def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent non-null port over all passengers (ties: smallest value)."""
-    rows = read_passengers(spark, data_dir).select("Embarked")
+    rows = read_passengers(spark, data_dir, columns=["Embarked"])
     return agg.column_mode(rows, "Embarked", "Rows")
 
 
@@ -119,7 +120,7 @@ NULL_PROFILE_SQL = (
 
 def median_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tab of exact median age: one row per sex, one column per class."""
-    train = read_train(spark, data_dir)
+    train = read_train(spark, data_dir, columns=["Sex", "Pclass", "Age"])
     return agg.median_pivot(train, "Sex", "Pclass", "Age", [1, 2, 3], "class_")
 
 
@@ -134,7 +135,7 @@ FROM {DISTINCT_TRAIN} GROUP BY Sex
 
 def group_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers sharing each row's ticket, over both tables."""
-    rows = read_passengers(spark, data_dir).select("PassengerId", "Ticket")
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Ticket"]).drop("split")
     counts = agg.group_frequency(rows, "Ticket", "TicketFrequency")
     return rows.join(counts, "Ticket", "left").select("PassengerId", "Ticket", "TicketFrequency")
 
@@ -153,7 +154,7 @@ def approx_group_median(spark: SparkSession, data_dir: str, accuracy: int = 10_0
     ``percentile_approx`` keeps a bounded sketch per group, so a group's cost
     does not grow with its distinct values; the count is exact.
     """
-    train = read_train(spark, data_dir)
+    train = read_train(spark, data_dir, columns=["Sex", "Pclass", "Age"])
     return train.groupBy("Sex", "Pclass").agg(
         F.percentile_approx("Age", 0.5, accuracy).alias("AgeMedian"),
         F.count("Age").alias("NonNull"),

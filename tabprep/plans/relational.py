@@ -64,7 +64,8 @@ PROJECT_COLUMNS_SQL = "SELECT PassengerId, Name, Ticket AS TicketCode FROM passe
 
 def filter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket groups whose mean household size over train rows exceeds one."""
-    return rel.filter_groups(read_train(spark, data_dir), "Ticket", household_size(), "Survived")
+    train = read_train(spark, data_dir, columns=["Ticket", "SibSp", "Parch", "Survived"])
+    return rel.filter_groups(train, "Ticket", household_size(), "Survived")
 
 
 FILTER_GROUPS_SQL = f"""
@@ -76,7 +77,7 @@ FROM {DISTINCT_TRAIN} GROUP BY Ticket HAVING avg(SibSp + Parch + 1) > 1
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age from a scalar (28.0), Cabin from Ticket, Embarked from a scalar ('S')."""
-    rows = read_passengers(spark, data_dir)
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Age", "Cabin", "Ticket", "Embarked"])
     filled = rel.fill_nulls(rows, {"Age": 28.0, "Cabin": F.col("Ticket"), "Embarked": "S"})
     return filled.select("PassengerId", "Age", "Cabin", "Embarked")
 
@@ -91,8 +92,7 @@ FROM (SELECT PassengerId, Age, Cabin, Ticket, Embarked FROM {DISTINCT_TRAIN}
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the train median fare of each (Pclass, SibSp, Parch) group to every row."""
-    rows = read_passengers(spark, data_dir).select("split", "PassengerId", "Pclass", "SibSp",
-                                                   "Parch", "Fare")
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Pclass", "SibSp", "Parch", "Fare"])
     keys = ["Pclass", "SibSp", "Parch"]
     stat = exact_median(rows.where(F.col("split") == "train"), keys, "Fare", "FareMedian")
     return rel.lookup_join(rows, stat, keys).select(
@@ -112,7 +112,7 @@ FROM r LEFT JOIN m USING (Pclass, SibSp, Parch)
 
 def semi_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ticket train survival statistics, kept only for tickets seen in test."""
-    train = read_train(spark, data_dir)
+    train = read_train(spark, data_dir, columns=["Ticket", "Survived"])
     stat = train.groupBy("Ticket").agg(
         F.count(F.lit(1)).alias("train_rows"), F.avg("Survived").alias("survival_mean")
     )
@@ -127,7 +127,7 @@ FROM {DISTINCT_TRAIN} WHERE Ticket IN (SELECT Ticket FROM passenger_test) GROUP
 
 def membership_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for passengers whose ticket occurs among both labelled and unlabelled passengers."""
-    rows = read_passengers(spark, data_dir).select("PassengerId", "Ticket")
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Ticket"]).drop("split")
     both = rel.shared_keys(read_train(spark, data_dir, distinct=False),
                            read_test(spark, data_dir, distinct=False), "Ticket")
     return rel.membership_flag(rows, both, "Ticket", "InBoth").select("PassengerId", "Ticket", "InBoth")
@@ -168,7 +168,7 @@ UNION ALL
 
 def shared_group_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket survival rate for shared multi-member tickets, else the prior, with a flag."""
-    rows = read_passengers(spark, data_dir).select("split", "PassengerId", "Ticket", "Survived")
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Ticket", "Survived"])
     counts = rows.where(F.col("Ticket").isNotNull()).groupBy("Ticket").agg(
         F.count(F.lit(1)).alias("TicketFrequency")
     )

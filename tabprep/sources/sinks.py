@@ -48,3 +48,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
+def read_passenger_csv(spark: SparkSession, path: str, schema, missing_token: str = "NA") -> DataFrame:
+    """Read exported passenger CSV files with an explicit schema (never inferred).
+
+    Fields may be quoted with ``"`` (a quote inside is doubled); empty fields
+    and ``missing_token`` are NULL in every column.
+    """
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="", mode="FAILFAST").csv(path)
+    strings = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
+    return raw.withColumns(
+        {c: F.when(F.col(c) == F.lit(missing_token), F.lit(None)).otherwise(F.col(c)) for c in strings}
+    )

@@ -67,23 +67,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def distinct_rows(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Collapse re-sent copies: rows equal in ``key`` are identical, keep one.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Collapse re-sent copies (rows equal in the key are equal in every column).
 
-    A hash shuffle on the key only; the key is unique per passenger, so no
-    partition can be hot.
+    Whole-row ``distinct`` plans as a hash aggregate with map-side partial
+    de-duplication (a key-only ``dropDuplicates`` keeps ``first`` of string
+    columns and falls back to sort-based aggregation); the passenger key is
+    unique per passenger, so no partition is hot.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
-def read_train(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    df = read_table(spark, data_dir, "passenger_train")
+def _read_passenger_table(spark, data_dir, name, distinct, columns):
+    df = read_table(spark, data_dir, name)
+    if columns is not None:
+        present = [c for c in columns if c in df.columns]
+        df = df.select(*([KEY] if KEY not in present else []), *present)
     return distinct_rows(df) if distinct else df
 
 
-def read_test(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    df = read_table(spark, data_dir, "passenger_test")
-    return distinct_rows(df) if distinct else df
+def read_train(spark: SparkSession, data_dir: str, distinct: bool = True,
+               columns: list[str] | None = None) -> DataFrame:
+    """Labelled passengers; ``columns`` (the key is always kept) prunes the scan
+    before copies are collapsed."""
+    return _read_passenger_table(spark, data_dir, "passenger_train", distinct, columns)
+
+
+def read_test(spark: SparkSession, data_dir: str, distinct: bool = True,
+              columns: list[str] | None = None) -> DataFrame:
+    """Unlabelled passengers; ``columns`` as in :func:`read_train` (Survived is ignored)."""
+    return _read_passenger_table(spark, data_dir, "passenger_test", distinct, columns)
 
 
 def tagged_union(
@@ -102,10 +115,11 @@ def tagged_union(
     return out.select(split_col, *[c for c in train.columns if c != split_col])
 
 
-def read_passengers(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+def read_passengers(spark: SparkSession, data_dir: str, distinct: bool = True,
+                    columns: list[str] | None = None) -> DataFrame:
     """Train and test passengers in one tagged table (``split`` = train / test)."""
     return tagged_union(
-        read_train(spark, data_dir, distinct), read_test(spark, data_dir, distinct)
+        read_train(spark, data_dir, distinct, columns), read_test(spark, data_dir, distinct, columns)
     )
 
 

@@ -102,3 +102,14 @@ def test_test_rows_do_not_move_train_values(spark):
     whole = {r["PassengerId"]: r["f1"] for r in chain.transform(train).collect()}
     part = {r["PassengerId"]: r["f1"] for r in chain.transform(train.limit(50)).collect()}
     assert all(whole[k] == v for k, v in part.items())
+
+
+def test_csv_round_trip(spark):
+    from tabprep.sources import sinks
+    from tabprep.sources.tables import TRAIN_SCHEMA, read_train
+
+    train = read_train(spark, data_dir("sf0.001"))
+    path = os.path.join(tempfile.mkdtemp(prefix="tabprep-csv-"), "train")
+    sinks.write_csv(train, path)
+    back = sinks.read_passenger_csv(spark, path, TRAIN_SCHEMA)
+    assert sorted(back.collect()) == sorted(train.collect())
