@@ -114,41 +114,46 @@ def roc_interpolate(points: DataFrame, groups: Sequence[str], steps: int = GRID_
     FPRs the TPR is linear from the highest-TPR point at the lower FPR to the
     lowest-TPR point at the higher one.  The value at i = 0 is then 0.
     Returns ``groups..., grid_index, fpr, tpr``.
+
+    Points are first reduced to the grid cell ``c = floor(steps*fp/N)`` they
+    fall in (a partial aggregation), so the windows that find each grid
+    point's neighbours run over at most ``steps + 1`` rows per group however
+    many points the curve has.
     """
     groups = list(groups)
-    by_fp = points.where(F.col("neg_total") > 0).groupBy(*groups, "fp").agg(
-        F.max("tp").alias("_tmax"), F.min("tp").alias("_tmin"),
+    pts = points.where(F.col("neg_total") > 0)
+    n = F.col("neg_total")
+    cell = F.floor(F.col("fp") * steps / n).cast("int")
+    on_grid = (F.col("fp") * steps) % n == 0
+    fp_tp = F.struct(F.col("fp").alias("fp"), F.col("tp").alias("tp"))
+    cells = pts.groupBy(*groups, cell.alias("grid_index")).agg(
+        F.max(F.when(on_grid, F.col("tp"))).alias("_exact_tp"),
+        F.max(fp_tp).alias("_last"),
+        F.min(fp_tp).alias("_first"),
+        F.min(F.when(~on_grid, fp_tp)).alias("_first_off"),
         F.first("neg_total").alias("_N"), F.first("pos_total").alias("_P"),
     )
-    nxt = Window.partitionBy(*groups).orderBy("fp")
-    seg = by_fp.select(
-        *groups, "fp", "_tmax", "_N", "_P",
-        F.lead("fp").over(nxt).alias("_fp_b"), F.lead("_tmin").over(nxt).alias("_tb"),
-    )
-    n = F.col("_N")
-    # grid points exactly on this FPR
-    exact = seg.where((F.col("fp") * steps) % n == 0).select(
-        *groups, ((F.col("fp") * steps) / n).cast("int").alias("grid_index"),
-        F.try_divide(F.col("_tmax").cast("double"), F.col("_P").cast("double")).alias("tpr"),
-    )
-    # grid points strictly inside (fp, fp_b)
-    lo = F.floor(F.col("fp") * steps / n) + 1
-    hi = F.ceil(F.col("_fp_b") * steps / n) - 1
-    inner = seg.where(F.col("_fp_b").isNotNull()).withColumn("_lo", lo).withColumn("_hi", hi).where(
-        F.col("_lo") <= F.col("_hi")
-    )
-    inner = inner.withColumn("grid_index", F.explode(F.sequence("_lo", "_hi")))
-    inner = inner.withColumn("grid_index", F.col("grid_index").cast("int"))
-    P = F.col("_P").cast("double")
-    fa, fb = F.col("fp").cast("double") / n, F.col("_fp_b").cast("double") / n
-    ta, tb = F.col("_tmax").cast("double") / P, F.col("_tb").cast("double") / P
+    totals = pts.groupBy(*groups).agg(F.first("neg_total").alias("_N"), F.first("pos_total").alias("_P"))
+    grid = totals.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+    grid = grid.join(cells.drop("_N", "_P"), [*groups, "grid_index"], "left")
+    order = Window.partitionBy(*groups).orderBy("grid_index")
+    below = order.rowsBetween(Window.unboundedPreceding, -1)
+    above = order.rowsBetween(1, Window.unboundedFollowing)
+    lower = F.max("_last").over(below)
+    upper = F.least(F.col("_first_off"), F.min("_first").over(above))
+    grid = grid.withColumn("_lo", lower).withColumn("_hi", upper)
+    N, P = F.col("_N").cast("double"), F.col("_P").cast("double")
+    fa, fb = F.col("_lo.fp").cast("double") / N, F.col("_hi.fp").cast("double") / N
+    ta, tb = F.col("_lo.tp").cast("double") / P, F.col("_hi.tp").cast("double") / P
     x = F.col("grid_index").cast("double") / steps
-    inner = inner.select(*groups, "grid_index", ((tb - ta) / (fb - fa) * (x - fa) + ta).alias("tpr"))
-    out = exact.unionByName(inner)
-    return out.select(
-        *groups, "grid_index",
-        (F.col("grid_index").cast("double") / steps).alias("fpr"),
-        F.when(F.col("grid_index") == 0, F.lit(0.0)).otherwise(F.col("tpr")).alias("tpr"),
+    tpr = (
+        F.when(F.col("grid_index") == 0, F.lit(0.0))
+        .when(F.col("_exact_tp").isNotNull(), F.try_divide(F.col("_exact_tp").cast("double"), P))
+        .otherwise((tb - ta) / (fb - fa) * (x - fa) + ta)
+    )
+    return grid.select(
+        *groups, F.col("grid_index").cast("int").alias("grid_index"),
+        (F.col("grid_index").cast("double") / steps).alias("fpr"), tpr.alias("tpr"),
     )
 
 
