@@ -300,3 +300,14 @@ def column_routing(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", "PassengerId", F.col("position").cast("int").alias("position"), "feature", "value"
     )
 
+
+
+def _chain_sql() -> tuple[str, str]:
+    engineered = pooled.ENGINEER_FEATURES_SQL
+    chain = f"SELECT PassengerId, position, feature, value FROM ({engineered}) WHERE split = 'test'"
+    names = f"SELECT DISTINCT position, feature FROM ({engineered})"
+    return chain, names
+
+
+# The reloaded chain reproduces the engineered test rows; the matrix's names are its features.
+CHAIN_FIT_TRANSFORM_SQL, FEATURE_MATRIX_SQL = _chain_sql()

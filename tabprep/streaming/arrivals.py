@@ -130,3 +130,14 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str, work: str | None =
     stream = score_arrivals_stream(spark, state.path, data_dir, "passenger_test.parquet")
     run_to_sink(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
+
+
+def _stream_sql() -> str:
+    from ..plans.fitted import FITTED_PREPROCESS_SQL
+
+    return (f"SELECT PassengerId, position, feature, value FROM ({FITTED_PREPROCESS_SQL}) "
+            f"WHERE split = 'test'")
+
+
+# The stream's final rows are the test rows of the batch fitted preprocessing.
+STREAM_FITTED_TRANSFORM_SQL = _stream_sql()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tabprep.plans import derived, encoding, imputation, pooled, profiles, relational
+from tabprep.plans import derived, encoding, fitted, imputation, pooled, profiles, relational
+from tabprep.streaming import arrivals
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -66,6 +67,10 @@ COMMANDS = [
     (pooled.prepare_data, pooled.PREPARE_DATA_SQL),
     (pooled.create_features, pooled.CREATE_FEATURES_SQL),
     (pooled.engineer_features, pooled.ENGINEER_FEATURES_SQL),
+    (fitted.fitted_preprocess, fitted.FITTED_PREPROCESS_SQL),
+    (arrivals.stream_fitted_transform, arrivals.STREAM_FITTED_TRANSFORM_SQL),
+    (encoding.chain_fit_transform, encoding.CHAIN_FIT_TRANSFORM_SQL),
+    (encoding.feature_matrix, encoding.FEATURE_MATRIX_SQL),
 ]
 
 
