@@ -24,12 +24,16 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the base folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; sets a fresh local folder only when it is
-    unset and the master is local.  On a cluster without the setting this
-    raises, because a machine-local folder would not survive executor loss.
+    Reads ``spark.checkpoint.dir``; uses a fresh local folder (one per
+    application) only when it is unset and the master is local.  On a cluster
+    without the setting this raises, because a machine-local folder would not
+    survive executor loss.
     """
     base = _configured_checkpoint_dir(spark)
     if base is None:
@@ -38,8 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{_CHECKPOINT_KEY} must name a shared folder on a cluster"
             )
-        base = tempfile.mkdtemp(prefix="tabprep-")
-        spark.conf.set(_CHECKPOINT_KEY, base)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_FALLBACK:
+            _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="tabprep-")
+        base = _LOCAL_FALLBACK[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/rdd")
     return base.rstrip("/")
