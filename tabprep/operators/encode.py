@@ -16,8 +16,6 @@ target statistics grow with the data and stay a checkpointed DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 from ..errors import require_columns
 from ..session import materialize
 from .persist import StatefulStage
-from .relational import sized_join
+from .relational import BROADCAST_ROWS
 
 # Most levels a vocabulary may hold; it is collected to the driver.
 MAX_LEVELS = 100_000
@@ -293,7 +291,7 @@ class TargetEncoderModel(Model, _TargetParams, StatefulStage):
     def _transform(self, df: DataFrame) -> DataFrame:
         cat, out = self.getOrDefault(self.categoryCol), self.getOrDefault(self.outputCol)
         stats = self._stats.withColumnRenamed(cat, "_cat")
-        if self._stat_rows is not None and self._stat_rows <= 200_000:
+        if self._stat_rows is not None and self._stat_rows <= BROADCAST_ROWS:
             stats = F.broadcast(stats)
         joined = df.join(stats, F.col(cat).eqNullSafe(F.col("_cat")), "left").drop("_cat")
         res = joined.withColumn(out, F.coalesce(F.col("_code"), F.lit(self._mu))).drop("_code")

@@ -12,10 +12,6 @@ from ..operators.aggregates import exact_median
 from ..sources.tables import read_passengers, read_test, read_train, tagged_union
 from .profiles import DISTINCT_TEST, DISTINCT_TRAIN
 
-PASSENGER_SELECT = ("split, PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, "
-                    "Fare, Cabin, Embarked")
-
-
 def tagged_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of both tables (copies included) with a split tag; test Survived is NULL."""
     return tagged_union(read_train(spark, data_dir, distinct=False),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.plans import crossval, encoding
-from tabprep.sources.tables import read_test
+from tabprep.sources.tables import read_table, read_test
+from tabprep.streaming import arrivals
 from tests.conftest import data_dir
 
 
@@ -64,3 +65,18 @@ def test_submission(spark, run):
     by_sex = {r["Sex"]: r["rate"] for r in pred.join(test, "PassengerId")
               .groupBy("Sex").agg(F.avg("Survived").alias("rate")).collect()}
     assert by_sex["female"] > by_sex["male"]
+
+
+def test_scoring_stream_restart_matches_submission(spark, run, tmp_path):
+    d = data_dir("sf0.001")
+    src = str(tmp_path / "src")
+    read_table(spark, d, "passenger_test").orderBy(F.rand(5)).repartition(3).write.parquet(src)
+    state = arrivals.ScoringState.from_cross_validation(spark, d)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = arrivals.score_arrivals_stream(spark, state.path, src, max_files=1)
+    arrivals.run_to_sink(stream, out, ckpt, stop_after_batches=1)
+    stream = arrivals.score_arrivals_stream(spark, state.path, src, max_files=1)
+    arrivals.run_to_sink(stream, out, ckpt)
+    got = sorted((r["PassengerId"], r["Survived"]) for r in spark.read.parquet(out).collect())
+    want = sorted((r["PassengerId"], r["Survived"]) for r in crossval.predict_submission(spark, d).collect())
+    assert got == want
