@@ -47,6 +47,29 @@ class CrossValidation:
 
 _RUNS: dict[tuple[str, str, int], CrossValidation] = {}
 
+_UNITS = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+
+
+def _memory_gb(value: str) -> float:
+    value = value.strip().lower().rstrip("b")
+    if value and value[-1] in _UNITS:
+        return float(value[:-1]) * _UNITS[value[-1]]
+    return float(value) / 1024 ** 3
+
+
+def concurrent_folds(spark: SparkSession, folds: int) -> int:
+    """How many fold forests to fit at once.
+
+    On a cluster every fold is fitted concurrently (their tasks spread over the
+    executors).  In local mode the driver JVM holds every fit's bagged rows
+    and trees, so concurrency follows its heap: one fold per 2 GB.
+    """
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local"):
+        return folds
+    heap = _memory_gb(sc.getConf().get("spark.driver.memory", "1g"))
+    return max(1, min(folds, int(heap // 2)))
+
 
 def pooled_matrix(spark: SparkSession, data_dir: str):
     """Assembled pooled matrix of both splits and the feature names."""
@@ -103,7 +126,7 @@ def run_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     # Folds are independent distributed fits over the same cached matrix; running
     # them concurrently overlaps one fit's driver-side split search with the
     # others' executor work.
-    with ThreadPoolExecutor(max_workers=folds) as pool:
+    with ThreadPoolExecutor(max_workers=concurrent_folds(spark, folds)) as pool:
         results = list(pool.map(fit_fold, range(1, folds + 1)))
     fits = [r[0] for r in results]
     imps = [row for r in results for row in r[1]]

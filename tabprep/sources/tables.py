@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..errors import ColumnNotFoundError
+
 KEY = "PassengerId"
 LABEL = "Survived"
 
@@ -63,8 +65,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of ``data_dir`` with its declared schema.
+
+    A declared schema would read a column missing from the files as NULLs, so
+    the files' own column names (footer metadata only) are checked first and
+    a missing column fails before any work, naming every requested column.
+    """
+    path = table_path(data_dir, name)
+    schema = SCHEMAS[name]
+    present = set(spark.read.parquet(path).columns)
+    missing = [c for c in schema.names if c not in present]
+    if missing:
+        raise ColumnNotFoundError(schema.names, missing)
+    return spark.read.schema(schema).parquet(path)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -113,3 +113,14 @@ def test_csv_round_trip(spark):
     sinks.write_csv(train, path)
     back = sinks.read_passenger_csv(spark, path, TRAIN_SCHEMA)
     assert sorted(back.collect()) == sorted(train.collect())
+
+
+def test_missing_parquet_column_fails_before_reading(spark, tmp_path):
+    from tabprep.sources.tables import read_table
+
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "passenger_train.parquet")).drop("Fare")
+    folder = tmp_path / "data"
+    src.write.parquet(str(folder / "passenger_train.parquet"))
+    with pytest.raises(ColumnNotFoundError) as err:
+        read_table(spark, str(folder), "passenger_train")
+    assert "Fare" in str(err.value) and "PassengerId" in str(err.value)
