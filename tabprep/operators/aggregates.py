@@ -23,6 +23,10 @@ _TOTAL = "_total"
 _ALL = "_all"
 
 
+# Value-range buckets used to rank an ungrouped column's distinct values.
+RANK_BUCKETS = 1024
+
+
 def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Distinct values per group with the 0-based rank range they occupy.
 
@@ -30,10 +34,15 @@ def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     value occupies ranks ``[_rank_lo, _rank_hi)`` among the group's non-null
     values and ``_total`` is the group's non-null count.  A group whose values
     are all NULL keeps one row with a NULL value and ``_total`` 0.
+
+    Without keys the whole column is one group; its distinct values are then
+    ranked through equal-width value buckets (see :func:`_ranked_global`), so
+    no window holds all of them.
     """
-    keys = list(keys) or [_ALL]
-    base = df if keys != [_ALL] else df.withColumn(_ALL, F.lit(0))
-    counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_N))
+    if not keys:
+        return _ranked_global(df, value)
+    keys = list(keys)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_N))
     nn = F.when(F.col(value).isNotNull(), F.col(_N)).otherwise(F.lit(0))
     running = (
         Window.partitionBy(*keys)
@@ -48,6 +57,41 @@ def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def _ranked_global(df: DataFrame, value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """:func:`ranked_values` for one ungrouped column.
+
+    Distinct values (map-side counted) fall into equal-width buckets between
+    the column's minimum and maximum; bucket totals (a table of at most
+    ``buckets + 1`` rows, broadcast) give each bucket's first rank, and a
+    window within each bucket adds the running count.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias(_N)).withColumn(_ALL, F.lit(0))
+    nn = F.when(F.col(value).isNotNull(), F.col(_N)).otherwise(F.lit(0))
+    span = counts.agg(F.min(value).alias("_lo_v"), F.max(value).alias("_hi_v"))
+    width = F.col("_hi_v") - F.col("_lo_v")
+    position = F.when(width > 0, (F.col(value) - F.col("_lo_v")) / width * buckets).otherwise(F.lit(0))
+    bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(
+        F.least(F.floor(position), F.lit(buckets - 1))
+    ).cast("int")
+    counts = counts.crossJoin(F.broadcast(span)).withColumn("_bucket", bucket).drop("_lo_v", "_hi_v")
+    totals = counts.groupBy("_bucket").agg(F.sum(nn).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_bucket",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy()).alias(_TOTAL),
+    )
+    within = (
+        Window.partitionBy("_bucket")
+        .orderBy(F.col(value).asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = counts.join(F.broadcast(offsets), "_bucket").withColumn(
+        _HI, F.col("_offset") + F.sum(nn).over(within)
+    )
+    return ranked.withColumn(_LO, F.col(_HI) - nn).drop("_bucket", "_offset")
+
+
 def _value_at(rank: Column, value: str) -> Column:
     """Aggregate: the value whose rank range holds ``rank``."""
     hit = F.col(value).isNotNull() & (F.col(_LO) <= rank) & (rank < F.col(_HI))
