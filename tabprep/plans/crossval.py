@@ -116,12 +116,12 @@ def run_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None
         )
         scored.unionByName(tested).write.mode("overwrite").parquet(f"{out_dir}/probabilities/fold={f}")
         oob_p = rf.oob_scores(fit_rows, KEY, LABEL, width, oob_bags, FOREST_SEED + 1000 * f, settings)
-        judged = fit_rows.select(KEY, LABEL).join(oob_p, KEY, "left").agg(
+        oob_summary = fit_rows.select(KEY, LABEL).join(oob_p, KEY, "left").agg(
             F.avg(F.when(F.col("oob_p").isNotNull(),
                          ((F.col("oob_p") >= 0.5).cast("int") == F.col(LABEL)).cast("double"))).alias("acc"),
             F.avg(F.col("oob_p").isNotNull().cast("double")).alias("cov"),
         ).first()
-        return fit, imps, (f, judged["acc"], judged["cov"])
+        return fit, imps, (f, oob_summary["acc"], oob_summary["cov"])
 
     # Folds are independent distributed fits over the same cached matrix; running
     # them concurrently overlaps one fit's driver-side split search with the
