@@ -56,11 +56,14 @@ def run_to_sink(stream: DataFrame, out_dir: str, checkpoint: str,
     return query
 
 
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
-    try:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
-    except Exception:
-        pass
+    """Prefer RocksDB state unless the session already chose a provider."""
+    if spark.conf.get(_PROVIDER_KEY, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+        spark.conf.set(_PROVIDER_KEY, STATE_PROVIDER)
 
 
 def fitted_transform_stream(spark: SparkSession, model_path: str, source_dir: str,
