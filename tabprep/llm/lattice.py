@@ -23,7 +23,7 @@ from .storage import stored
 from .tokens import text_encoder
 from .words import bounded_slices, split_words
 
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 PIECE_SHARE = 0.05  # of the probability, left to words spelled in pieces
 LN10 = math.log(10)
 
