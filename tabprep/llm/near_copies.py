@@ -15,11 +15,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import smallest_reachable
-from .id_filter import rows_that_may_be_in
+from .id_filter import filter_place, id_bitmap, marked
 from .sketches import band_keys, minhash, most_ones, odd_sketch, shingle_sets
 from .storage import stored
 from .words import bounded_slices
@@ -45,11 +46,12 @@ def _banded(width: int):
     return run
 
 
-def _full_sets(width: int):
-    """(id, text) batches to (id, shingle set, odd sketch), both as bytes."""
+def _full_sets(width: int, wanted: Broadcast):
+    """(id, place, text) batches to (id, shingle set, odd sketch), both as bytes, for wanted ids."""
 
     def run(batches):
-        for part in bounded_slices(batches, "text"):
+        chosen = (b.filter(pa.array(marked(wanted, b.column("place").to_numpy()))) for b in batches)
+        for part in bounded_slices(chosen, "text"):
             sets = shingle_sets(part.column("text"), width)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([s.tobytes() for s in sets], pa.binary()),
@@ -144,8 +146,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         roots.select(F.col("component").alias("id"), F.col("component").alias("family")))
     families = stored(families.join(known.groupBy("id").agg(F.max("n_shingles").alias("weight")), "id"), "near-families")
 
-    sets = stored(rows_that_may_be_in(texts, families, "id").mapInArrow(
-        _full_sets(width), "id long, shingles binary, sketch binary").where("sketch is not null")
+    sets = stored(texts.select("id", filter_place("id").alias("place"), "text").mapInArrow(
+        _full_sets(width, id_bitmap(families, "id")), "id long, shingles binary, sketch binary").where("sketch is not null")
         .join(families.select("id"), "id", "left_semi"), "near-sets")
     links = _family_links(families, sets, percent, block_docs)
     same = known.join(classes, "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
