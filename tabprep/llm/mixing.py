@@ -92,11 +92,12 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     slots = sizes.groupBy("source", slot).agg(F.sum("size").alias("inside"))
     running = F.sum("inside").over(Window.partitionBy("source").orderBy("slot"))
     wanted = targets.select(F.col("source").alias("of"), "part")
-    edge = (slots.withColumn("upto", running)
-            .join(wanted, F.col("source").eqNullSafe(F.col("of")))
-            .where("upto - inside < part and part <= upto + 0.5").groupBy("of")
-            .agg(F.min_by(F.struct("slot", (F.col("upto") - F.col("inside")).alias("before"), "part"), "slot").alias("e"))
-            .select("of", F.col("e.slot").alias("edge"), "e.before", "e.part"))
+    edge = stored(
+        slots.withColumn("upto", running)
+        .join(wanted, F.col("source").eqNullSafe(F.col("of")))
+        .where("upto - inside < part and part <= upto + 0.5").groupBy("of")
+        .agg(F.min_by(F.struct("slot", (F.col("upto") - F.col("inside")).alias("before"), "part"), "slot").alias("e"))
+        .select("of", F.col("e.slot").alias("edge"), "e.before", "e.part"), "mix-edges")
     inner = sizes.join(edge, F.col("source").eqNullSafe(F.col("of")) & (slot == F.col("edge")))
     upto = F.col("before") + F.sum("size").over(
         Window.partitionBy("source").orderBy("spot").rangeBetween(Window.unboundedPreceding, Window.currentRow))

@@ -19,7 +19,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     however often it is read, and later steps read only the columns they need.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
