@@ -82,7 +82,7 @@ KINDS = (
          r"\b(phone|call|tel|fax|mobile|telefon|tel[eé]fono|t[eé]l[eé]phone)\b", NUMBERING),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.6,
          mod97_valid, r"\b(iban|account|konto|compte|cuenta)\b"),
-    Kind("local_phone", r"(?<![0-9+) .-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", "[0-9]{3}[\\x20.-][0-9]{4}", 0.3,
+    Kind("local_phone", r"(?<![0-9+.-])(?<![0-9)]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", "[0-9]{3}[\\x20.-][0-9]{4}", 0.3,
          None, r"\b(phone|call|tel|fax|mobile|telefon|tel[eé]fono|t[eé]l[eé]phone)\b", NUMBERING),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z0-9]{16,128}(?![A-Za-z0-9])", "(?i)token|passw|secret|key", 0.3,
          lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"), r"(token|password|passwd|secret|key)[\"']?\s*[=:]\s*[\"']?$"),
