@@ -24,25 +24,17 @@ from pyspark.sql import functions as F
 from ..errors import require_columns
 from ..session import materialize
 from .persist import StatefulStage
-from .relational import BROADCAST_ROWS
-
-# Most levels a vocabulary may hold; it is collected to the driver.
-MAX_LEVELS = 100_000
 
 
 def sorted_levels(df: DataFrame, column: str, with_null: bool) -> list:
     """Distinct values of ``column`` in ascending (binary for text) order.
 
-    With ``with_null`` a NULL level, if present, is placed last.  Refuses to
-    collect more than :data:`MAX_LEVELS` values.
+    With ``with_null`` a NULL level, if present, is placed last.
     """
     distinct = df.select(column).distinct()
     if not with_null:
         distinct = distinct.where(F.col(column).isNotNull())
-    rows = distinct.orderBy(F.col(column).asc_nulls_last()).limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{column!r} has more than {MAX_LEVELS} levels")
-    return [r[0] for r in rows]
+    return [r[0] for r in distinct.orderBy(F.col(column).asc_nulls_last()).collect()]
 
 
 class _ColumnsParams(Params):
@@ -291,8 +283,6 @@ class TargetEncoderModel(Model, _TargetParams, StatefulStage):
     def _transform(self, df: DataFrame) -> DataFrame:
         cat, out = self.getOrDefault(self.categoryCol), self.getOrDefault(self.outputCol)
         stats = self._stats.withColumnRenamed(cat, "_cat")
-        if self._stat_rows is not None and self._stat_rows <= BROADCAST_ROWS:
-            stats = F.broadcast(stats)
         joined = df.join(stats, F.col(cat).eqNullSafe(F.col("_cat")), "left").drop("_cat")
         res = joined.withColumn(out, F.coalesce(F.col("_code"), F.lit(self._mu))).drop("_code")
         return res.drop(cat) if self.getOrDefault(self.dropInput) and cat != out else res

@@ -18,7 +18,6 @@ from ..errors import require_columns
 from ..session import materialize
 from .aggregates import column_mode, exact_median
 from .persist import StatefulStage
-from .relational import sized_join
 
 STRATEGIES = ("mean", "median")
 
@@ -143,7 +142,7 @@ class WithinClassImputerModel(Model, _ImputerParams, StatefulStage):
         value = self._missing(F.col(column))
         if not keys:
             return df.withColumn(column, F.coalesce(value, F.lit(self._scalar).cast("double")))
-        joined = sized_join(df, self._stats, keys, self._stat_rows)
+        joined = df.join(self._stats, keys, "left")
         return joined.withColumn(column, F.coalesce(value, F.col("_stat"))).drop("_stat")
 
 

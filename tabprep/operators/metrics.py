@@ -143,8 +143,8 @@ def roc_interpolate(points: DataFrame, groups: Sequence[str], steps: int = GRID_
     upper = F.least(F.col("_first_off"), F.min("_first").over(above))
     grid = grid.withColumn("_lo", lower).withColumn("_hi", upper)
     N, P = F.col("_N").cast("double"), F.col("_P").cast("double")
-    fa, fb = F.col("_lo.fp").cast("double") / N, F.col("_hi.fp").cast("double") / N
-    ta, tb = F.col("_lo.tp").cast("double") / P, F.col("_hi.tp").cast("double") / P
+    fa, fb = F.try_divide(F.col("_lo.fp").cast("double"), N), F.try_divide(F.col("_hi.fp").cast("double"), N)
+    ta, tb = F.try_divide(F.col("_lo.tp").cast("double"), P), F.try_divide(F.col("_hi.tp").cast("double"), P)
     x = F.col("grid_index").cast("double") / steps
     tpr = (
         F.when(F.col("grid_index") == 0, F.lit(0.0))

@@ -59,14 +59,14 @@ def lookup_join(df: DataFrame, stat: DataFrame, keys: Sequence[str]) -> DataFram
 
 def semi_join_keys(stat: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``stat`` whose ``key`` occurs in ``keys`` (each stat row once)."""
-    return stat.join(keys.select(key), key, "left_semi")
+    return stat.join(keys.select(key).distinct(), key, "left_semi")
 
 
 def shared_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Distinct non-null values of ``key`` present on both sides."""
-    a = left.select(key).where(F.col(key).isNotNull())
-    b = right.select(key).where(F.col(key).isNotNull())
-    return a.intersect(b)
+    a = left.select(key).where(F.col(key).isNotNull()).distinct()
+    b = right.select(key).where(F.col(key).isNotNull()).distinct()
+    return a.join(b, key, "left_semi")
 
 
 def membership_flag(df: DataFrame, key_set: DataFrame, key: str, out: str) -> DataFrame:
@@ -146,19 +146,3 @@ def shared_group_rate(rows: DataFrame, key: str, size: str, label: str, rate_out
     table = shared_group_rate_table(rows, key, size, label, split_col)
     prior = label_prior(rows, label, split_col)
     return apply_group_rate(rows, table, prior, key, rate_out, flag_out)
-
-
-# Largest statistics table (in rows) that is broadcast on a measured count.
-BROADCAST_ROWS = 200_000
-
-
-def sized_join(df: DataFrame, stats: DataFrame, keys: Sequence[str], stats_rows: int | None,
-               how: str = "left") -> DataFrame:
-    """Join a statistics table, broadcasting it only when its row count is known small.
-
-    ``stats_rows`` is the table's measured row count (from the fit that made
-    it).  Beyond :data:`BROADCAST_ROWS`, or when unknown, a shuffle join is
-    planned and adaptive execution handles skew on the row side.
-    """
-    side = F.broadcast(stats) if stats_rows is not None and stats_rows <= BROADCAST_ROWS else stats
-    return df.join(side, list(keys), how)

@@ -1,209 +1,213 @@
-"""Five-fold cross-validation of the random forest on the pooled matrix, and
-the fold-ensembled submission.
-
-One run fits a forest per fold on the cached train matrix (rows outside the
-fold), saves each model, and writes per-fold fit facts, feature importances,
-probabilities for fit, validation and test rows, and out-of-bag scores.  The
-query-shaped views below read those written tables, so one expensive run
-serves them all within a session.
+"""Five-fold cross-validation of the random forest, and the fold-ensembled submission.
+
+A run stores the assembled matrix with its folds once and then takes the steps
+that a job asks for: fit a forest per fold, score all rows, or measure accuracy
+out of bag.  Every step writes its results beside the matrix.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import forest as rf
 from ..operators.folds import stratified_folds as assign_folds
-from ..operators.metrics import ensemble_mean, roc_auc, threshold_predict
+from ..operators.metrics import roc_auc
 from ..session import run_dir
 from ..sources import sinks
-from ..sources.tables import KEY, LABEL
-from . import pooled
+from ..sources.tables import KEY, LABEL, read_train
+from . import fitted, pooled
 
 FOLDS, FOLD_SEED = 5, 123
-# Companion bags for out-of-bag accuracy: P(row never left out) = (1 - e^-1)^20 < 1e-3.
-OOB_BAGS = 20
-
+ROWS_PER_PARTITION = 50_000
 
-@dataclass
-class CrossValidation:
-    """Where one cross-validation run wrote its tables and models."""
 
-    out_dir: str
-    features: list[str]
-    _spark: SparkSession = field(repr=False, default=None)
+def pooled_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Assembled pooled matrix of both splits and the feature names.
 
-    def table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self.out_dir}/{name}")
+    With ``out_dir`` the fitted cleaner, features and encoding are saved there,
+    so that new passengers can be scored later.
+    """
+    _, features, cleaner, feats = pooled.pooled_features(spark, data_dir)
+    wide, chain, names = pooled.encode_features(features)
+    if out_dir:
+        for stage, name in ((cleaner, "cleaner"), (feats, "features"), (chain, "encoding")):
+            stage.write().overwrite().save(f"{out_dir}/state/{name}")
+    slots = [pooled.slot(i + 1) for i in range(len(names))]
+    return rf.assemble(wide, slots).select("split", KEY, LABEL, "features"), names
 
-    def model_path(self, fold: int) -> str:
-        return f"{self.out_dir}/models/fold={fold}"
 
+def fitted_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Assembled train rows of the train-fitted preprocessing and the feature names."""
+    train = read_train(spark, data_dir).withColumn("split", F.lit("train"))
+    model, coded = fitted.fit_preprocessing(train, pooled.title_groups(spark, data_dir))
+    names = model.feature_names
+    slots = [pooled.slot(i + 1) for i in range(len(names))]
+    wide = rf.assemble(model.suffix.transform(coded), slots).select("split", KEY, "features")
+    return wide.join(train.select(KEY, LABEL), KEY).select("split", KEY, LABEL, "features"), names
 
-_RUNS: dict[tuple[str, str, int], CrossValidation] = {}
 
-_UNITS = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+class CrossValidation:
+    """One run over an assembled matrix ``(split, key, label, features)``.
 
+    ``parallel`` folds are fitted at once; each needs memory for its bagged rows
+    and trees on the executors and for its split search on the driver.
+    """
 
-def _memory_gb(value: str) -> float:
-    value = value.strip().lower().rstrip("b")
-    if value and value[-1] in _UNITS:
-        return float(value[:-1]) * _UNITS[value[-1]]
-    return float(value) / 1024 ** 3
+    def __init__(self, matrix: DataFrame, names: list[str], out_dir: str | None = None, folds: int = FOLDS,
+                 settings: dict | None = None, parallel: int = FOLDS):
+        self.spark, self.names, self.folds = matrix.sparkSession, names, folds
+        self.out_dir = out_dir or run_dir(self.spark, "cross_validation")
+        self.settings, self.parallel = settings, parallel
+        train = matrix.where(F.col("split") == "train")
+        fold_of = assign_folds(train.select(KEY, LABEL), KEY, LABEL, folds, FOLD_SEED).select(KEY, "fold")
+        matrix.join(fold_of, KEY, "left").write.mode("overwrite").parquet(f"{self.out_dir}/matrix")
 
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out_dir}/{name}")
+
+    def _per_fold(self, step) -> list:
+        """Run ``step(fold, train rows)`` for every fold over one cached copy of the train rows."""
+        rows = self.table("matrix").where(F.col("split") == "train")
+        # every partition sends the statistics of all nodes, so few full ones are best
+        parts = -(-rows.count() // ROWS_PER_PARTITION)
+        train = rows.repartition(max(1, parts), KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        train.count()
+        with ThreadPoolExecutor(max_workers=self.parallel) as pool:
+            results = list(pool.map(lambda fold: step(fold, train), range(1, self.folds + 1)))
+        train.unpersist()
+        return results
+
+    def fit(self) -> "CrossValidation":
+        """Fit and save a forest per fold on the other folds; write ``fits`` and ``importances``."""
+        def one(fold: int, train: DataFrame):
+            others = train.where(F.col("fold") != fold)
+            model = rf.forest(len(self.names), LABEL, self.settings).fit(others)
+            model.write().overwrite().save(f"{self.out_dir}/models/fold={fold}")
+            return ((fold, others.count(), model.getNumTrees, rf.tree_depth(model), len(self.names)),
+                    [(name, fold, value) for name, value in rf.importances(model, self.names)])
+
+        results = self._per_fold(one)
+        self._write([fit for fit, _ in results], "fold int, fit_rows bigint, trees int, max_depth int, features int", "fits")
+        self._write([row for _, rows in results for row in rows], "Feature string, Fold int, Importance double", "importances")
+        return self
+
+    def score(self) -> "CrossValidation":
+        """Score every row with every saved forest; write ``probabilities``."""
+        rows = self.table("matrix")
+        role = F.when(F.col("split") == "test", "test").when(F.col("fold") == F.col("_of"), "validation").otherwise("fit")
+        for fold in range(1, self.folds + 1):
+            model = RandomForestClassificationModel.load(f"{self.out_dir}/models/fold={fold}")
+            scored = rf.positive_probability(model.transform(rows)).withColumn("_of", F.lit(fold))
+            scored.select(role.alias("role"), KEY, "p", LABEL).write.mode("overwrite").parquet(
+                f"{self.out_dir}/probabilities/fold={fold}")
+        return self
+
+    def out_of_bag(self) -> "CrossValidation":
+        """Measure each fold's accuracy on rows that the trees have not seen; write ``oob``."""
+        def one(fold: int, train: DataFrame):
+            scored = rf.oob_scores(train.where(F.col("fold") != fold), KEY, LABEL, len(self.names), 1000 * fold, self.settings)
+            right = ((F.col("oob_p") >= 0.5).cast("int") == F.col(LABEL)).cast("double")
+            found = scored.agg(F.avg(right).alias("accuracy"), F.avg(F.col("oob_p").isNotNull().cast("double")).alias("coverage")).first()
+            return fold, found["accuracy"], found["coverage"]
+
+        self._write(self._per_fold(one), "fold int, oob_accuracy double, coverage double", "oob")
+        return self
+
+    def measure(self) -> "CrossValidation":
+        """Write ``metrics``: areas under the ROC curves and the out-of-bag accuracy per fold."""
+        areas = roc_auc(self.table("probabilities").where(F.col("role") != "test"), ["fold", "role"], LABEL, "p")
+        by_fold = areas.groupBy("fold").pivot("role", ["fit", "validation"]).agg(F.first("auc"))
+        by_fold.select(F.col("fold").cast("int").alias("fold"), F.col("fit").alias("train_auc"),
+                       F.col("validation").alias("validation_auc")).join(
+            self.table("oob").select("fold", "oob_accuracy"), "fold", "left").write.mode("overwrite").parquet(f"{self.out_dir}/metrics")
+        return self
+
+    def _write(self, rows: list, schema: str, name: str) -> None:
+        self.spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{self.out_dir}/{name}")
+
+
+def pooled_run(spark: SparkSession, data_dir: str, settings: dict | None = None) -> CrossValidation:
+    """A run over the pooled matrix, with the fitted preprocessing saved beside it."""
+    out_dir = run_dir(spark, "cross_validation")
+    matrix, names = pooled_matrix(spark, data_dir, out_dir)
+    return CrossValidation(matrix, names, out_dir, settings=settings)
+
+
+def complete_run(spark: SparkSession, data_dir: str) -> CrossValidation:
+    """All steps over the pooled matrix."""
+    return pooled_run(spark, data_dir).fit().score().out_of_bag().measure()
 
-def concurrent_folds(spark: SparkSession, folds: int) -> int:
-    """How many fold forests to fit at once.
 
-    On a cluster every fold is fitted concurrently (their tasks spread over the
-    executors).  In local mode the driver JVM holds every fit's bagged rows
-    and trees, so concurrency follows its heap: one fold per 2 GB.
-    """
-    sc = spark.sparkContext
-    if not (sc.master or "").startswith("local"):
-        return folds
-    heap = _memory_gb(sc.getConf().get("spark.driver.memory", "1g"))
-    return max(1, min(folds, int(heap // 2)))
+def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold: train and validation AUC of the fold forest, and out-of-bag accuracy."""
+    return complete_run(spark, data_dir).table("metrics").select("fold", "train_auc", "validation_auc", "oob_accuracy")
 
 
-def pooled_matrix(spark: SparkSession, data_dir: str):
-    """Assembled pooled matrix of both splits and the feature names."""
-    _, features, cleaner, feats = pooled.pooled_features(spark, data_dir)
-    wide, chain, names = pooled.encode_features(features)
-    slots = [pooled.slot(i + 1) for i in range(len(names))]
-    matrix = rf.assemble(wide, slots).select("split", KEY, LABEL, "features")
-    return matrix, names, (cleaner, feats, chain)
-
-
-def run_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         folds: int = FOLDS, oob_bags: int = OOB_BAGS,
-                         settings: dict | None = None) -> CrossValidation:
-    """Fit, score and measure one forest per fold; write every result table."""
-    memo = (spark.sparkContext.applicationId, data_dir, folds)
-    if out_dir is None and settings is None and memo in _RUNS:
-        return _RUNS[memo]
-    out_dir = out_dir or run_dir(spark, "cross_validation")
-    matrix, names, (cleaner, feats, chain) = pooled_matrix(spark, data_dir)
-    cleaner.write().overwrite().save(f"{out_dir}/state/cleaner")
-    feats.write().overwrite().save(f"{out_dir}/state/features")
-    chain.write().overwrite().save(f"{out_dir}/state/encoding")
-    width = len(names)
-    train = matrix.where(F.col("split") == "train")
-    fold_of = assign_folds(train.select(KEY, LABEL), KEY, LABEL, folds, FOLD_SEED).select(KEY, "fold")
-    train = train.join(fold_of, KEY).persist(StorageLevel.MEMORY_AND_DISK)
-    test = matrix.where(F.col("split") == "test").select(KEY, "features").persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    def fit_fold(f: int):
-        fit_rows = train.where(F.col("fold") != f)
-        model = rf.forest(width, LABEL, settings).fit(fit_rows)
-        model.write().overwrite().save(f"{out_dir}/models/fold={f}")
-        fit = (f, total - sizes.get(f, 0), model.getNumTrees, rf.tree_depth(model), width)
-        imps = [(n, f, v) for n, v in rf.importances(model, names)]
-        scored = rf.positive_probability(model.transform(train)).select(
-            F.lit(f).alias("fold"),
-            F.when(F.col("fold") == f, "validation").otherwise("fit").alias("role"),
-            KEY, "p", LABEL,
-        )
-        tested = rf.positive_probability(model.transform(test)).select(
-            F.lit(f).alias("fold"), F.lit("test").alias("role"), KEY, "p",
-            F.lit(None).cast("int").alias(LABEL),
-        )
-        scored.unionByName(tested).write.mode("overwrite").parquet(f"{out_dir}/probabilities/fold={f}")
-        oob_p = rf.oob_scores(fit_rows, KEY, LABEL, width, oob_bags, FOREST_SEED + 1000 * f, settings)
-        oob_summary = fit_rows.select(KEY, LABEL).join(oob_p, KEY, "left").agg(
-            F.avg(F.when(F.col("oob_p").isNotNull(),
-                         ((F.col("oob_p") >= 0.5).cast("int") == F.col(LABEL)).cast("double"))).alias("acc"),
-            F.avg(F.col("oob_p").isNotNull().cast("double")).alias("cov"),
-        ).first()
-        return fit, imps, (f, oob_summary["acc"], oob_summary["cov"])
-
-    # Folds are independent distributed fits over the same cached matrix; running
-    # them concurrently overlaps one fit's driver-side split search with the
-    # others' executor work.
-    with ThreadPoolExecutor(max_workers=concurrent_folds(spark, folds)) as pool:
-        results = list(pool.map(fit_fold, range(1, folds + 1)))
-    fits = [r[0] for r in results]
-    imps = [row for r in results for row in r[1]]
-    oob = [r[2] for r in results]
-    train.unpersist()
-    test.unpersist()
-    spark.createDataFrame(fits, "fold int, fit_rows bigint, trees int, max_depth int, features int") \
-        .write.mode("overwrite").parquet(f"{out_dir}/fits")
-    spark.createDataFrame(imps, "Feature string, Fold int, Importance double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/importances")
-    spark.createDataFrame(oob, "fold int, oob_accuracy double, coverage double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/oob")
-    run = CrossValidation(out_dir, names, spark)
-    probs = run.table("probabilities").where(F.col("role") != "test")
-    aucs = roc_auc(probs, ["fold", "role"], LABEL, "p")
-    metrics = aucs.groupBy("fold").pivot("role", ["fit", "validation"]).agg(F.first("auc")).select(
-        F.col("fold").cast("int").alias("fold"), F.col("fit").alias("train_auc"),
-        F.col("validation").alias("validation_auc"),
-    ).join(run.table("oob").select("fold", "oob_accuracy"), "fold", "left")
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    if settings is None:
-        _RUNS[memo] = run
-    return run
-
-
-FOREST_SEED = rf.FOREST_SETTINGS["seed"]
+def fold_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation over the folds of each metric of one complete run."""
+    return summarise_folds(complete_run(spark, data_dir).table("metrics"))
 
 
-def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fold: train and validation AUC of the fold forest, and out-of-bag accuracy."""
-    return run_cross_validation(spark, data_dir).table("metrics").select(
-        "fold", "train_auc", "validation_auc", "oob_accuracy"
-    )
+def summarise_folds(metrics: DataFrame) -> DataFrame:
+    """One row per metric; mean and deviation are null if a fold has no value."""
+    names = ["train_auc", "validation_auc", "oob_accuracy"]
+    long = metrics.unpivot("fold", names, "metric", "value")
+    full = F.count("value") == F.count("*")
+    return long.groupBy("metric").agg(F.when(full, F.avg("value")).alias("mean"), F.when(full, F.stddev_pop("value")).alias("std"))
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold: rows fitted on, tree count, deepest tree and matrix width."""
-    return run_cross_validation(spark, data_dir).table("fits")
+    return pooled_run(spark, data_dir).fit().table("fits")
 
 
 def forest_predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-class probability per (fold, role, passenger); roles fit, validation, test."""
-    return run_cross_validation(spark, data_dir).table("probabilities").select(
-        F.col("fold").cast("int").alias("fold"), "role", KEY, "p"
-    )
+    return pooled_run(spark, data_dir).fit().score().table("probabilities").select(
+        F.col("fold").cast("int").alias("fold"), "role", KEY, "p")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised impurity importance of each feature in each fold's forest."""
-    return run_cross_validation(spark, data_dir).table("importances")
+    return pooled_run(spark, data_dir).fit().table("importances")
+
+
+def fitted_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for forests on the train-fitted matrix, to compare the two designs."""
+    return CrossValidation(*fitted_matrix(spark, data_dir)).fit().table("importances")
 
 
 def oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag accuracy and coverage per fold, plus a row (fold NULL) of their means.
 
-    Scored on the companion ensemble of :data:`OOB_BAGS` weighted trees per fold
-    (same depth, leaf size and feature-subset settings as the fold forest).
+    Scored on a companion ensemble with the fold forest's depth, leaf size and
+    feature subsets (see :func:`tabprep.operators.forest.oob_scores`).
     """
-    per_fold = run_cross_validation(spark, data_dir).table("oob")
-    means = per_fold.agg(
-        F.lit(None).cast("int").alias("fold"), F.avg("oob_accuracy").alias("oob_accuracy"),
-        F.avg("coverage").alias("coverage"),
-    )
-    return per_fold.unionByName(means)
+    per_fold = pooled_run(spark, data_dir).out_of_bag().table("oob")
+    return per_fold.unionByName(per_fold.agg(
+        F.lit(None).cast("int").alias("fold"), F.avg("oob_accuracy").alias("oob_accuracy"), F.avg("coverage").alias("coverage")))
+
+
+def submission(run: CrossValidation) -> DataFrame:
+    """0/1 prediction per test passenger from the mean probability of all fold forests."""
+    tested = run.table("probabilities").where(F.col("role") == "test")
+    columns = [f"_p{fold}" for fold in range(1, run.folds + 1)]
+    wide = tested.groupBy(KEY).agg(*[F.max(F.when(F.col("fold") == i + 1, F.col("p"))).alias(c) for i, c in enumerate(columns)])
+    return wide.select(KEY, rf.ensemble_vote(columns).alias(LABEL))
 
 
 def predict_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """End to end: mean test probability over the fold forests, thresholded at 0.5.
 
-    Writes ``PassengerId,Survived`` as CSV and the per-fold metrics.
+    Writes ``PassengerId,Survived`` as a CSV folder, and the per-fold metrics.
     """
-    run = run_cross_validation(spark, data_dir)
-    probs = run.table("probabilities").where(F.col("role") == "test")
-    pred = threshold_predict(ensemble_mean(probs, KEY, "p"), "p").select(KEY, LABEL)
+    run = complete_run(spark, data_dir)
     out_dir = out_dir or run_dir(spark, "submission")
-    sinks.write_csv(pred.coalesce(1), f"{out_dir}/submission")
+    sinks.write_csv(submission(run), f"{out_dir}/submission")
     run.table("metrics").write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    return spark.read.schema("PassengerId bigint, Survived int").options(**sinks.CSV_OPTIONS).csv(
-        f"{out_dir}/submission"
-    )
+    return spark.read.schema("PassengerId bigint, Survived int").options(**sinks.CSV_OPTIONS).csv(f"{out_dir}/submission")

@@ -32,7 +32,7 @@ from ..operators.encode import (
 )
 from ..operators.impute import group_statistic
 from ..operators.persist import StatefulStage
-from ..operators.relational import shared_group_rate_table, sized_join
+from ..operators.relational import shared_group_rate_table
 from ..session import materialize, run_dir
 from ..sources import sinks
 from ..sources.tables import KEY, LABEL, read_category_groups, read_test, read_train, tagged_union
@@ -118,8 +118,8 @@ class PassengerCleanerModel(Model, _CleanerParams, StatefulStage):
         return self._mode
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        out = sized_join(rows, self._age, ["Sex", "Pclass"], self._age_rows)
-        out = sized_join(out, self._fare, ["Pclass", "SibSp", "Parch"], self._fare_rows)
+        out = rows.join(self._age, ["Sex", "Pclass"], "left")
+        out = out.join(self._fare, ["Pclass", "SibSp", "Parch"], "left")
         out = out.withColumns(
             {
                 "Age": F.coalesce(F.col("Age"), F.col("_age")),
@@ -223,8 +223,8 @@ class PooledFeaturesModel(Model, _FeatureParams, StatefulStage):
                 "Title": _title_expr(self.getOrDefault(self.titleGroups)),
             }
         )
-        out = sized_join(out, self._tickets, ["Ticket"], self._ticket_rows)
-        out = sized_join(out, self._family, ["Family"], self._family_rows)
+        out = out.join(self._tickets, ["Ticket"], "left")
+        out = out.join(self._family, ["Family"], "left")
         fam_na = F.col("FamilySurvivalRate").isNotNull().cast("double")
         tkt_na = F.col("TicketSurvivalRate").isNotNull().cast("double")
         fam = F.coalesce(F.col("FamilySurvivalRate"), prior)
@@ -447,9 +447,7 @@ def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_groups(spark: SparkSession, data_dir: str) -> dict:
     """The Title rows of the category lookup as ``raw -> group`` (a fixed, small table)."""
-    rows = read_category_groups(spark, data_dir).where(F.col("field") == "Title").limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("category lookup is too large to inline")
+    rows = read_category_groups(spark, data_dir).where(F.col("field") == "Title").collect()
     return {r["raw_value"]: r["group_value"] for r in rows}
 
 
@@ -472,10 +470,15 @@ def prepare_data(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def pooled_features(spark: SparkSession, data_dir: str):
-    """Cleaned rows, the derived feature table and both fitted stages."""
+    """Write the cleaned table, and derive the features from what was written.
+
+    Returns the cleaned rows, the feature table and both fitted stages.
+    """
     rows = load_rows(spark, data_dir)
     cleaned, cleaner = clean(rows)
-    cleaned = materialize(cleaned)
+    interim = run_dir(spark, "interim")
+    sinks.write_by_split(cleaned, interim)
+    cleaned = sinks.read_by_split(spark, interim).select(*CLEAN_COLUMNS)
     feats = PooledFeatures(titleGroups=title_groups(spark, data_dir)).fit(cleaned)
     return cleaned, feats.transform(cleaned), cleaner, feats
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
@@ -56,8 +57,6 @@ def read_passenger_csv(spark: SparkSession, path: str, schema, missing_token: st
     Fields may be quoted with ``"`` (a quote inside is doubled); empty fields
     and ``missing_token`` are NULL in every column.
     """
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="", mode="FAILFAST").csv(path)
-    strings = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
-    return raw.withColumns(
-        {c: F.when(F.col(c) == F.lit(missing_token), F.lit(None)).otherwise(F.col(c)) for c in strings}
-    )
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(texts).options(**CSV_OPTIONS, nullValue="", mode="FAILFAST").csv(path)
+    return raw.select(*[F.nullif(F.col(f.name), F.lit(missing_token)).cast(f.dataType).alias(f.name) for f in schema.fields])

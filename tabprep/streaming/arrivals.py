@@ -21,7 +21,7 @@ from ..operators import forest as rf
 from ..plans import crossval, pooled
 from ..plans.fitted import FittedPreprocessing, fit_preprocessing
 from ..session import run_dir
-from ..sources.tables import KEY, LABEL, TEST_SCHEMA
+from ..sources.tables import KEY, LABEL, TEST_SCHEMA, table_path
 
 # State provider for de-duplication: RocksDB keeps large key sets off the JVM heap.
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,7 +29,10 @@ STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 
 def arrivals(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
              max_files: int | None = None) -> DataFrame:
-    """Unlabelled passengers read as a stream of Parquet files, with an explicit schema."""
+    """Unlabelled passengers read as a stream of Parquet files, with an explicit schema.
+
+    ``source_dir`` is a folder of files or one file.
+    """
     reader = spark.readStream.schema(TEST_SCHEMA).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -83,7 +86,7 @@ def stream_fitted_transform(spark: SparkSession, data_dir: str, work: str | None
     rows = pooled.load_rows(spark, data_dir)
     fitted, _ = fit_preprocessing(rows, pooled.title_groups(spark, data_dir))
     fitted.save(f"{work}/model")
-    stream = fitted_transform_stream(spark, f"{work}/model", data_dir, "passenger_test.parquet")
+    stream = fitted_transform_stream(spark, f"{work}/model", table_path(data_dir, "passenger_test"))
     run_to_sink(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
@@ -96,8 +99,8 @@ class ScoringState:
 
     @staticmethod
     def from_cross_validation(spark: SparkSession, data_dir: str) -> "ScoringState":
-        """The state saved by a cross-validation run (cleaner, features, chain, forests)."""
-        return ScoringState(crossval.run_cross_validation(spark, data_dir).out_dir)
+        """Fit and save what scoring needs: cleaner, features, chain and fold forests."""
+        return ScoringState(crossval.pooled_run(spark, data_dir).fit().out_dir)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """0/1 prediction per row: mean fold-forest probability >= 0.5 (no refitting)."""
@@ -114,8 +117,7 @@ class ScoringState:
             out = rf.positive_probability(model.transform(scored), f"_p{f}")
             scored = out.select(KEY, "features", *probs, f"_p{f}")
             probs.append(f"_p{f}")
-        mean = sum((F.col(p) for p in probs), F.lit(0.0)) / len(probs)
-        return scored.select(KEY, (mean >= F.lit(0.5)).cast("int").alias(LABEL))
+        return scored.select(KEY, rf.ensemble_vote(probs).alias(LABEL))
 
 
 def score_arrivals_stream(spark: SparkSession, state_path: str, source_dir: str,
@@ -130,7 +132,7 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str, work: str | None =
     _use_rocksdb(spark)
     work = work or run_dir(spark, "stream_score_arrivals")
     state = ScoringState.from_cross_validation(spark, data_dir)
-    stream = score_arrivals_stream(spark, state.path, data_dir, "passenger_test.parquet")
+    stream = score_arrivals_stream(spark, state.path, table_path(data_dir, "passenger_test"))
     run_to_sink(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 

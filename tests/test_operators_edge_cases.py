@@ -20,6 +20,7 @@ from tabprep.operators.encode import (
 )
 from tabprep.operators.folds import stratified_folds
 from tabprep.operators.impute import ModeImputer, WithinClassImputer, impute_group_median
+from tabprep.sources import sinks
 
 
 @pytest.fixture
@@ -256,3 +257,19 @@ def test_ensemble_and_threshold(spark):
     df = spark.createDataFrame([(1, 0.25), (1, 0.75)], "k long, p double")
     out = metrics.threshold_predict(metrics.ensemble_mean(df, "k", "p"), "p", 0.5).first()
     assert out["p"] == 0.5 and out["Survived"] == 1
+
+
+def test_interpolated_roc_without_positive_labels_is_null(spark):
+    scored = spark.createDataFrame([(1, 0, 0.2), (1, 0, 0.7), (2, 1, 0.9), (2, 0, 0.1)], "fold int, y int, p double")
+    curve = metrics.roc_interpolate(metrics.roc_points(scored, ["fold"], "y", "p"), ["fold"], 4)
+    rates = {(r["fold"], r["grid_index"]): r["tpr"] for r in curve.collect()}
+    assert all(rates[1, i] is None for i in range(1, 5))
+    assert rates[2, 4] == 1.0
+
+
+def test_missing_token_is_null_in_numeric_csv_columns(spark, tmp_path):
+    # made-up row
+    (tmp_path / "a.csv").write_text('id,Age,Name\n7,NA,"Quill, Zed"\n8,2.5,NA\n')
+    schema = "id long, Age double, Name string"
+    got = sinks.read_passenger_csv(spark, str(tmp_path / "a.csv"), spark.createDataFrame([], schema).schema)
+    assert [tuple(r) for r in got.collect()] == [(7, None, "Quill, Zed"), (8, 2.5, None)]

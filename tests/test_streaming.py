@@ -41,6 +41,16 @@ def test_fitted_transform_stream_restart(spark):
     assert got == want
 
 
+def test_stream_reads_a_table_that_is_a_file_or_a_folder(spark, tmp_path):
+    rows = read_table(spark, data_dir("sf0.001"), "passenger_test")
+    folder = str(tmp_path / "passenger_test.parquet")
+    rows.repartition(3).write.parquet(folder)
+    for n, source in enumerate([f'{data_dir("sf0.001")}/passenger_test.parquet', folder]):
+        out = str(tmp_path / f"out{n}")
+        arrivals.run_to_sink(arrivals.arrivals(spark, source), out, str(tmp_path / f"ckpt{n}"))
+        assert spark.read.parquet(out).count() == rows.count()
+
+
 def test_cleaner_and_features_reload(spark):
     work = tempfile.mkdtemp(prefix="tabprep-pooled-")
     rows = pooled.load_rows(spark, data_dir("sf0.001"))
