@@ -36,7 +36,9 @@ def arrivals(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
     reader = spark.readStream.schema(TEST_SCHEMA).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    # as a pattern that matches only itself, the path may also be a single file
+    path = source_dir.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_to_sink(stream: DataFrame, out_dir: str, checkpoint: str,
