@@ -10,7 +10,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from . import fitted, pooled
 
 FOLDS, FOLD_SEED = 5, 123
 ROWS_PER_PARTITION = 50_000
+PARALLEL_FITS = 8
 
 
 def pooled_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, list[str]]:
@@ -54,15 +54,16 @@ def fitted_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
 class CrossValidation:
     """One run over an assembled matrix ``(split, key, label, features)``.
 
-    ``parallel`` folds are fitted at once; each needs memory for its bagged rows
-    and trees on the executors and for its split search on the driver.
+    ``parallel`` fits run at once; each needs memory for its bagged rows and trees
+    on the executors and for its split search on the driver.
     """
 
     def __init__(self, matrix: DataFrame, names: list[str], out_dir: str | None = None, folds: int = FOLDS,
-                 settings: dict | None = None, parallel: int = FOLDS):
+                 settings: dict | None = None, parallel: int = PARALLEL_FITS):
         self.spark, self.names, self.folds = matrix.sparkSession, names, folds
         self.out_dir = out_dir or run_dir(self.spark, "cross_validation")
         self.settings, self.parallel = settings, parallel
+        self.forests: dict[int, rf.Forest] = {}
         train = matrix.where(F.col("split") == "train")
         fold_of = assign_folds(train.select(KEY, LABEL), KEY, LABEL, folds, FOLD_SEED).select(KEY, "fold")
         matrix.join(fold_of, KEY, "left").write.mode("overwrite").parquet(f"{self.out_dir}/matrix")
@@ -70,52 +71,62 @@ class CrossValidation:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out_dir}/{name}")
 
-    def _per_fold(self, step) -> list:
-        """Run ``step(fold, train rows)`` for every fold over one cached copy of the train rows."""
+    def _side_by_side(self, step, tasks: list) -> list:
+        """Run ``step(train rows, *task)`` for every task over one cached copy of the train rows."""
         rows = self.table("matrix").where(F.col("split") == "train")
         # every partition sends the statistics of all nodes, so few full ones are best
         parts = -(-rows.count() // ROWS_PER_PARTITION)
         train = rows.repartition(max(1, parts), KEY).persist(StorageLevel.MEMORY_AND_DISK)
         train.count()
         with ThreadPoolExecutor(max_workers=self.parallel) as pool:
-            results = list(pool.map(lambda fold: step(fold, train), range(1, self.folds + 1)))
+            results = list(pool.map(lambda task: step(train, *task), tasks))
         train.unpersist()
         return results
 
     def fit(self) -> "CrossValidation":
         """Fit and save a forest per fold on the other folds; write ``fits`` and ``importances``."""
-        def one(fold: int, train: DataFrame):
-            others = train.where(F.col("fold") != fold)
-            model = rf.forest(len(self.names), LABEL, self.settings).fit(others)
-            model.write().overwrite().save(f"{self.out_dir}/models/fold={fold}")
-            return ((fold, others.count(), model.getNumTrees, rf.tree_depth(model), len(self.names)),
-                    [(name, fold, value) for name, value in rf.importances(model, self.names)])
-
-        results = self._per_fold(one)
-        self._write([fit for fit, _ in results], "fold int, fit_rows bigint, trees int, max_depth int, features int", "fits")
-        self._write([row for _, rows in results for row in rows], "Feature string, Fold int, Importance double", "importances")
+        parts = rf.part_settings(self.settings)
+
+        def one(train: DataFrame, fold: int, part: int):
+            learner = rf.forest(len(self.names), LABEL, self.settings, **parts[part])
+            model = learner.fit(train.where(F.col("fold") != fold))
+            model.write().overwrite().save(f"{self.out_dir}/models/fold={fold}/part={part}")
+            return model
+
+        numbers = range(1, self.folds + 1)
+        models = self._side_by_side(one, [(fold, part) for fold in numbers for part in range(len(parts))])
+        self.forests = {fold: rf.Forest(tuple(models[(fold - 1) * len(parts) : fold * len(parts)])) for fold in numbers}
+        sizes = {r["fold"]: r["count"] for r in self.table("matrix").where(F.col("split") == "train").groupBy("fold").count().collect()}
+        self._write([(fold, sum(sizes.values()) - sizes.get(fold, 0), forest.trees, forest.depth, len(self.names))
+                     for fold, forest in self.forests.items()],
+                    "fold int, fit_rows bigint, trees int, max_depth int, features int", "fits")
+        self._write([(name, fold, value) for fold, forest in self.forests.items() for name, value in forest.importances(self.names)],
+                    "Feature string, Fold int, Importance double", "importances")
         return self
 
     def score(self) -> "CrossValidation":
-        """Score every row with every saved forest; write ``probabilities``."""
+        """Score every row with every fitted forest; write ``probabilities``."""
         rows = self.table("matrix")
+        # a row meets thousands of trees, so even few rows are worth spreading over all cores
+        parts = max(self.spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_PARTITION))
+        rows = rows.repartition(parts, KEY)
         role = F.when(F.col("split") == "test", "test").when(F.col("fold") == F.col("_of"), "validation").otherwise("fit")
-        for fold in range(1, self.folds + 1):
-            model = RandomForestClassificationModel.load(f"{self.out_dir}/models/fold={fold}")
-            scored = rf.positive_probability(model.transform(rows)).withColumn("_of", F.lit(fold))
+        for fold, forest in self.forests.items():
+            scored = forest.probability(rows).withColumn("_of", F.lit(fold))
             scored.select(role.alias("role"), KEY, "p", LABEL).write.mode("overwrite").parquet(
                 f"{self.out_dir}/probabilities/fold={fold}")
         return self
 
     def out_of_bag(self) -> "CrossValidation":
         """Measure each fold's accuracy on rows that the trees have not seen; write ``oob``."""
-        def one(fold: int, train: DataFrame):
+        def one(train: DataFrame, fold: int):
             scored = rf.oob_scores(train.where(F.col("fold") != fold), KEY, LABEL, len(self.names), 1000 * fold, self.settings)
             right = ((F.col("oob_p") >= 0.5).cast("int") == F.col(LABEL)).cast("double")
             found = scored.agg(F.avg(right).alias("accuracy"), F.avg(F.col("oob_p").isNotNull().cast("double")).alias("coverage")).first()
             return fold, found["accuracy"], found["coverage"]
 
-        self._write(self._per_fold(one), "fold int, oob_accuracy double, coverage double", "oob")
+        self._write(self._side_by_side(one, [(fold,) for fold in range(1, self.folds + 1)]),
+                    "fold int, oob_accuracy double, coverage double", "oob")
         return self
 
     def measure(self) -> "CrossValidation":

@@ -13,7 +13,6 @@ from __future__ import annotations
 import time
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +114,8 @@ class ScoringState:
         scored = rf.assemble(wide, slots).select(KEY, "features")
         probs = []
         for f in range(1, crossval.FOLDS + 1):
-            model = RandomForestClassificationModel.load(f"{self.path}/models/fold={f}")
-            out = rf.positive_probability(model.transform(scored), f"_p{f}")
-            scored = out.select(KEY, "features", *probs, f"_p{f}")
+            forest = rf.Forest.load(f"{self.path}/models/fold={f}", len(rf.part_settings()))
+            scored = forest.probability(scored, f"_p{f}")
             probs.append(f"_p{f}")
         return scored.select(KEY, rf.ensemble_vote(probs).alias(LABEL))
 
