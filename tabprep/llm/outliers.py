@@ -132,7 +132,8 @@ def statistical_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str
     schema = "id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)
     own = F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source")
     counted = stored(rows.mapInArrow(_count, schema).select("id", *COUNTS, own.alias("own"), _vector().alias("x")), "outlier-counts")
-    large = counted.where("n_words > 0").groupBy("own").agg(F.count("*").alias("n")).where(F.col("n") >= least_group)
+    # tables with a row per group are stored, so that Spark sees their size and need not deal out documents by group
+    large = stored(counted.where("n_words > 0").groupBy("own").agg(F.count("*").alias("n")).where(F.col("n") >= least_group), "outlier-sizes")
     grouped = counted.join(large.select("own", F.col("own").alias("group")), "own", "left").withColumn(
         "group", F.coalesce("group", F.lit(0).cast("long")))
     table = stored(grouped.select("id", *COUNTS, "x", "group"), "outlier-groups")
@@ -140,10 +141,10 @@ def statistical_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     centre = spoken.groupBy("group").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size)]).alias("mean"))
     plain = [1 / LEAST_SPREAD[i] ** 2 if i == j else 0.0 for i in range(size) for j in range(size)]
-    fitted = centre.withColumn("inverse", F.array(*map(F.lit, plain)))
+    fitted = stored(centre.withColumn("inverse", F.array(*map(F.lit, plain))), "outlier-fits")
     for _ in range(steps):
         measured = spoken.join(fitted, "group").select("group", "x", _distance(size).alias("distance"))
-        nearest = measured.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("most"))
+        nearest = stored(measured.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("most")), "outlier-cuts")
         fitted = stored(_estimate(measured.join(nearest, "group").where("distance <= most"), size), "outlier-fits")
     measured = spoken.join(fitted, "group").select("group", _distance(size).alias("distance"))
     scale = measured.groupBy("group").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(0.05)).alias("scale"))
