@@ -7,6 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from tabprep.operators import forest
 from tabprep.plans import crossval, encoding
 from tabprep.sources.tables import read_table, read_test
 from tabprep.streaming import arrivals
@@ -25,6 +26,14 @@ def test_fits(spark, run):
     assert all(r["trees"] == 1750 and r["max_depth"] <= 7 and r["features"] == width for r in fits)
 
 
+@pytest.mark.parametrize("trees", [1, 350, 351, 1750])
+def test_parts_hold_all_trees_with_seeds_of_their_own(trees):
+    parts = forest.part_settings({"numTrees": trees})
+    assert sum(part["numTrees"] for part in parts) == trees
+    assert max(part["numTrees"] for part in parts) <= forest.PART_TREES
+    assert len({part["seed"] for part in parts}) == len(parts)
+
+
 def test_metrics(spark, run):
     rows = run.table("metrics").collect()
     assert len(rows) == 5
