@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import join_in_slices, stored
 
 
 def _checksum(links: DataFrame) -> tuple:
@@ -28,10 +28,10 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     while before[0]:
         both = links.union(links.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        upper = (both.join(low, "a").where(F.col("b") > F.col("a"))
+        upper = (join_in_slices(both, low, "a", "b").where(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         low = upper.groupBy("a").agg(F.min("b").alias("low"))
-        turned = upper.join(low, "a").select(
+        turned = join_in_slices(upper, low, "a", "b").select(
             F.explode(F.array(F.struct(F.col("a"), F.col("low").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         links = stored(turned.select("e.a", "e.b").where(F.col("a") > F.col("b")).distinct(), "components")

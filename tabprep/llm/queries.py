@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .exact_copies import exact_copies, full_digest
+from .exact_copies import exact_copies, full_digest, outline
 from .lattice import lattice_scores
 from .mixing import plan_mix
 from .near_copies import near_copies
@@ -62,9 +62,13 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal documents and each one's SHA-256; the largest id stays."""
     docs = read_corpus(spark, data_dir)
-    digests = docs.select("doc_id", full_digest(F.col("text")).alias("text_sha256"))
-    found = exact_copies(docs).withColumnRenamed("id", "doc_id")
-    return found.join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    prints = ["id", "length", "prefix"]
+    digests = outline(docs).select(*prints, full_digest(F.col("text")).alias("text_sha256")).distinct()
+    found, own = exact_copies(docs).alias("found"), digests.alias("own")
+    # length and prefix tell texts without a digest apart, also where rows repeat an id or have none
+    same = [F.col(f"found.{c}").eqNullSafe(F.col(f"own.{c}")) for c in prints]
+    same.append(F.coalesce("digest", "text_sha256") == F.col("text_sha256"))
+    return found.join(own, same).select(F.col("found.id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
 
 
 def document_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import run_dir
 
@@ -26,3 +27,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, used to spread hot groups."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_in_slices(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner join of ``rows`` with one row per ``key``, however many rows a key has.
+
+    The rows of a key are dealt out in slices by ``spread_by``; the other side is
+    repeated only for the slices that its key fills.
+    """
+    cut = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    dealt = cut.select(key, "_slice").distinct().join(per_key, key)
+    return cut.join(dealt, [key, "_slice"]).drop("_slice")

@@ -5,6 +5,7 @@ All texts, names, numbers and keys are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -25,6 +26,7 @@ from tabprep.llm.outliers import COUNTS, statistical_outliers, text_counts
 from tabprep.llm.packing import pack_documents, plan_sequences
 from tabprep.llm.personal_data import personal_spans
 from tabprep.llm.quality import KEEP_SCORE, fit_quality
+from tabprep.llm.queries import exact_copy_groups
 from tabprep.llm.revisits import canonical_url, resolve_revisits
 from tabprep.llm.token_files import document_lengths
 
@@ -71,6 +73,16 @@ def test_exact_copies_keep_the_largest_id(spark):
                      5: (5, 1, True), 6: (6, 1, True), 7: (7, 1, True), 8: (8, 1, True)}
 
 
+def test_copy_report_has_one_row_per_document_where_ids_repeat_or_are_missing(spark, tmp_path):
+    docs = [(1, "Twice"), (1, "twice"), (1, "other"), (None, "twice"), (None, "alone"), (2, None), (2, ""), (None, "alone too")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = exact_copy_groups(spark, str(tmp_path)).collect()
+    found = sorted((str(r["doc_id"]), r["text_sha256"], r["group_size"]) for r in rows)
+    folded = [(i, (t or "").lower()) for i, t in docs]
+    assert found == sorted((str(i), hashlib.sha256(t.encode()).hexdigest(), sum(t == u for _, u in folded)) for i, t in folded)
+    assert sum(r["kept"] for r in rows) == len({t for _, t in folded})
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 30)] + [(100, i) for i in range(40, 60)] + [(7, 7), (None, 3)]
     found = {r["id"]: r["component"] for r in smallest_reachable(spark.createDataFrame(edges, "a long, b long")).collect()}
