@@ -23,7 +23,7 @@ from .components import smallest_reachable
 from .id_filter import filter_place, id_bitmap, marked
 from .sketches import band_keys, minhash, most_ones, odd_sketch, shingle_sets
 from .storage import stored
-from .words import bounded_slices
+from .words import bounded_slices, release_memory
 
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 1 << 20
@@ -105,6 +105,7 @@ def _walk_blocks(percent: int):
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").take(first).to_pylist()]
         sketches = np.array([np.frombuffer(s, np.uint64) for s in table.column("sketch").take(first).to_pylist()])
         labels = link_block(ids[first], sets, sketches, percent)
+        release_memory()
         return pa.table({"a": pa.array(ids[first], pa.int64()), "b": pa.array(labels, pa.int64())})
 
     return run

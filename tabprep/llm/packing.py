@@ -150,7 +150,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     rows, _ = plan_sequences(counts, capacity)
     spark = docs.sparkSession
-    plan = spark.createDataFrame(rows, "length long, low long, high long, first long, each long, base long")
+    # an Arrow table reaches Spark without Python workers of its own
+    places = np.array(rows, np.int64).reshape(-1, 6)
+    plan = spark.createDataFrame(pa.table(dict(zip(["length", "low", "high", "first", "each", "base"], places.T))))
 
     # ranks within a length: counts per part of the rows, then places inside each part
     part = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(shuffle_width(spark))).alias("part")

@@ -16,7 +16,7 @@ END_OF_TEXT = "<|endoftext|>"
 # White space before a space, or the special token written out: such texts are encoded as a whole.
 _UNSAFE = (r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
            r"|<\|endoftext")
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 class TextEncoder:

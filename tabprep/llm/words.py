@@ -6,6 +6,7 @@ A word is a run of characters other than the six ASCII white-space characters
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 3 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which Arrow and the C library would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def bounded_slices(batches, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``max_bytes`` of text
     (one longer text is a slice of its own), which bounds a task's memory."""
@@ -28,7 +37,7 @@ def bounded_slices(batches, column: str, max_bytes: int = SLICE_BYTES) -> Iterat
             end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, end - start)
             start = end
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 @dataclass
