@@ -59,7 +59,8 @@ class Kind:
 
     ``hint`` is a cheap test that every text with a match passes, ``valid``
     confirms a match, and the score starts at ``score``; a word of ``near`` just
-    before the match adds 0.3 and one of ``unlike`` takes 0.2.
+    before the match adds 0.3 and one of ``unlike`` takes 0.2.  The score decides
+    only for kinds outside ``BASE_KINDS``.
     """
 
     name: str
@@ -123,7 +124,9 @@ def _scored(text: Column, kind: Kind, rank: int) -> Column:
         hit["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), hit["end"].alias("end"),
         hit["value"].alias("value"), score(hit).alias("score")))
     empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string,score:double>>")
-    return F.when(text.rlike(kind.hint), F.filter(spans, lambda span: span["score"] >= ACCEPT)).otherwise(empty)
+    if kind.name not in BASE_KINDS:
+        spans = F.filter(spans, lambda span: span["score"] >= ACCEPT)
+    return F.when(text.rlike(kind.hint), spans).otherwise(empty)
 
 
 def personal_spans(text: Column) -> Column:

@@ -228,6 +228,12 @@ def test_personal_data_needs_checksum_or_context(spark):
                      5: [("local_phone", 5, 17)], 6: [], 7: [], 8: []}
 
 
+def test_addresses_count_whatever_words_stand_before_them(spark):
+    texts = ["in order to reach 10.0.0.1", "version 10.2.3.4", "order 10.2.3.999"]
+    found = table(spark, texts).select("doc_id", personal_spans(F.col("text")).alias("s")).collect()
+    assert {r["doc_id"]: [(s["kind"], s["value"]) for s in r["s"]] for r in found} == {0: [("ip", "10.0.0.1")], 1: [("ip", "10.2.3.4")], 2: []}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "response", "http://www.Site.example/p?b=2&a=1#x", 1, {"etag": "A", "server": "one", "date": "d1"}),
             (2, "response", "https://site.example/p/?a=1&b=2&utm_source=q", 200_000, {"etag": "B"}),
