@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Header fields that a 304 answer updates in a stored response.
 RENEWED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
-TRACKING = r"^(utm_[a-z]+|ref|fbclid|gclid|sessionid)=?"
+TRACKING = r"^(utm_[a-z][^=]*|ref|fbclid|gclid|sessionid)(=|$)"
 
 
 def canonical_url(url: Column) -> Column:

@@ -249,6 +249,12 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert records.select(canonical_url(F.col("url")).alias("u")).where("u is not null").distinct().count() == 1
 
 
+def test_only_whole_names_are_tracking_parameters(spark):
+    urls = ["a.example/item?reference=12", "a.example/item?reference=13", "a.example/item?refine=red", "a.example/item?ref=x&utm_source_platform=y&gclid"]
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select(canonical_url(F.col("url"))).collect()
+    assert [r[0] for r in found] == [*urls[:3], "a.example/item"]
+
+
 def test_token_files_are_cut_across_blocks(spark, tmp_path):
     rng = random.Random(6)
     lengths = [0, 3, 25, 0, 1] + [rng.randint(0, 12) for _ in range(40)]
