@@ -32,7 +32,7 @@ def canonical_url(url: Column) -> Column:
     return F.concat(host, F.lit("/"), path, F.when(F.size(asked) > 0, F.concat(F.lit("?"), F.array_join(asked, "&"))).otherwise(""))
 
 
-def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
+def resolve_revisits(records: DataFrame, period: str = "minute") -> DataFrame:
     """Find the response that each revisit stands for.
 
     ``records`` has ``record_id``, ``record_type`` (response or revisit), ``url``,
@@ -45,7 +45,8 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
     and one fetched at the time of the revisit is earlier.  Null headers are none.
 
     The as-of join runs per URL and ``period``; the last response of each period
-    is carried on to later ones, so a URL with very many records is spread.
+    is carried on to later ones of its day, and that of each day to later days, so
+    a URL with very many records is spread.
     """
     rows = records.select(
         F.col("record_id").cast("long").alias("record_id"), (F.col("record_type") == "response").alias("full"),
@@ -57,12 +58,18 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
     known = rows.select("record_id", "full", "page", "fetched_at", "period", validators.alias("own")).where(
         "page is not null and fetched_at is not null")
     order = F.struct("fetched_at", "record_id")
-    carried = (known.where("full").groupBy("page", "period").agg(F.max_by("own", order).alias("last"))
-               .unionByName(known.where("not full").select("page", "period").distinct(), allowMissingColumns=True)
-               .groupBy("page", "period").agg(F.max("last").alias("last"))
-               .withColumn("carried", F.last("last", ignorenulls=True).over(
-                   Window.partitionBy("page").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)))
-               .select("page", "period", "carried"))
+    ends = (known.where("full").groupBy("page", "period").agg(F.max_by("own", order).alias("last"))
+            .unionByName(known.where("not full").select("page", "period").distinct(), allowMissingColumns=True)
+            .groupBy("page", "period").agg(F.max("last").alias("last")).withColumn("day", F.date_trunc("day", "period")))
+
+    def earlier(within: list[str], time: str) -> Column:
+        return F.last("last", ignorenulls=True).over(
+            Window.partitionBy(*within).orderBy(time).rowsBetween(Window.unboundedPreceding, -1))
+
+    days = (ends.groupBy("page", "day").agg(F.max_by("last", F.when(F.col("last").isNotNull(), F.col("period"))).alias("last"))
+            .select("page", "day", earlier(["page"], "day").alias("older")))
+    carried = (ends.withColumn("newer", earlier(["page", "day"], "period")).join(days, ["page", "day"])
+               .select("page", "period", F.coalesce("newer", "older").alias("carried")))
     inside = Window.partitionBy("page", "period").orderBy("fetched_at", F.col("full").desc(), "record_id")
     near = known.withColumn("near", F.last(F.when(F.col("full"), F.col("own")), ignorenulls=True).over(inside)).where("not full")
     stands = near.join(carried, ["page", "period"], "left").select(

@@ -249,6 +249,19 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert records.select(canonical_url(F.col("url")).alias("u")).where("u is not null").distinct().count() == 1
 
 
+def test_revisits_of_one_busy_page_are_spread_over_a_day(spark):
+    rng = random.Random(2)
+    rows = [(i, "response" if rng.random() < 0.1 else "revisit", rng.randrange(400_000)) for i in range(500)]
+    records = spark.createDataFrame(rows, "record_id long, record_type string, t long").select(
+        "record_id", "record_type", F.lit("a.example/").alias("url"), F.timestamp_seconds("t").alias("fetched_at"),
+        F.create_map().cast("map<string,string>").alias("headers"))
+    found = resolve_revisits(records)
+    full = sorted((t, i) for i, kind, t in rows if kind == "response")
+    want = {i: max((f for f in full if f[0] <= t), default=(0, None))[1] for i, kind, t in rows if kind == "revisit"}
+    assert {r["record_id"]: r["response_id"] for r in found.collect()} == want
+    assert "date_trunc(minute, fetched_at" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_whole_names_are_tracking_parameters(spark):
     urls = ["a.example/item?reference=12", "a.example/item?reference=13", "a.example/item?refine=red", "a.example/item?ref=x&utm_source_platform=y&gclid"]
     found = spark.createDataFrame([(u,) for u in urls], "url string").select(canonical_url(F.col("url"))).collect()
