@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .components import smallest_reachable
 from .id_filter import filter_place, id_bitmap, marked
 from .sketches import band_keys, minhash, most_ones, odd_sketch, shingle_sets
-from .storage import stored
+from .storage import join_in_slices, stored
 from .words import bounded_slices, release_memory
 
 BLOCK_DOCS = 512
@@ -128,10 +128,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     empty and blank texts have no shingle and link with nothing.  Equal shingle
     sets are always linked; other pairs are missed with a chance below 1e-4 (a
     pair exactly at 80 %) when no band of their samples agrees.  Rows that repeat
-    an id are treated as copies of one document.  Rows with a null id keep a null
-    component.
+    an id are treated as copies of one document, and each of their texts is
+    compared.  Rows with a null id keep a null component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    if texts.where("id is not null").groupBy("id").count().where("count > 1").limit(1).count():
+        return _tied_by_id(texts, width, percent, block_docs)
     prints = stored(texts.mapInArrow(
         _banded(width), "id long, n_shingles long, digest binary, bands array<long>"), "near-prints")
     known = prints.where("id is not null and digest is not null")
@@ -151,11 +153,6 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         _full_sets(width, id_bitmap(families, "id")), "id long, shingles binary, sketch binary").where("sketch is not null")
         .join(families.select("id"), "id", "left_semi"), "near-sets")
     links = _family_links(families, sets, percent, block_docs)
-    same = known.join(classes, "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    repeated = known.groupBy("id").agg(F.countDistinct("digest").alias("n")).where("n > 1").limit(1).count()
-    if repeated:
-        # one id under several texts ties their classes together
-        links = links.union(same)
     merged = stored(smallest_reachable(links), "near-merged")
     first_of = merged.select(F.col("id").alias("first"), "component")
     by_digest = classes.join(first_of, "first", "left").select("digest", F.coalesce("component", "first").alias("found"))
@@ -163,6 +160,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select("id", "n_shingles", F.coalesce("found", "id").alias("component_id")))
 
 
+def _tied_by_id(texts: DataFrame, width: int, percent: int, block_docs: int) -> DataFrame:
+    """Near copies where ids repeat: every row is compared under a number of its own, then rows of one id are tied."""
+    rows = stored(texts.withColumn("row", F.when(F.col("id").isNotNull(), F.monotonically_increasing_id())), "near-rows")
+    found = near_copies(rows, "row", "text", width, percent, block_docs).withColumnRenamed("id", "row")
+    found = stored(found.join(rows.select("row", "id"), "row").unionByName(
+        found.where("row is null").withColumn("id", F.lit(None).cast("long"))), "near-found")
+    members = found.where("n_shingles > 0 and id is not null").select("component_id", "id").distinct()
+    hubs = members.groupBy("component_id").agg(F.min("id").alias("hub"))
+    ties = join_in_slices(members, hubs, "component_id", "id").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    merged = smallest_reachable(ties)
+    return found.select("id", "n_shingles").join(merged, "id", "left").select(
+        "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"))
+
+
 def _family_links(families: DataFrame, sets: DataFrame, percent: int, block_docs: int) -> DataFrame:
     """All links inside families, as edges that connect what is linked."""
     sizes = families.groupBy("family").agg(F.count("*").alias("docs"), F.sum("weight").alias("weight"))

@@ -109,6 +109,16 @@ def test_near_copies_match_all_pairs(spark, block_docs):
     assert {r["id"]: r["component_id"] for r in found.collect()} == dict(enumerate(label))
 
 
+def test_near_copies_compare_every_text_of_a_repeated_id(spark):
+    rng = random.Random(8)
+    one, two, three = (sentence(rng, 80) for _ in range(3))
+    rows = [(5, one), (5, two), (5, ""), (7, one + " more"), (3, two + " more"), (9, three), (None, one), (9, three)]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["id"]), r["n_shingles"] > 0, r["component_id"]) for r in found if r["id"]) == [
+        ("3", True, 3), ("5", False, 5), ("5", True, 3), ("5", True, 3), ("7", True, 3), ("9", True, 9), ("9", True, 9)]
+    assert [r["component_id"] for r in found if r["id"] is None] == [None]
+
+
 def test_odd_sketches_estimate_high_similarities():
     rng = np.random.default_rng(2)
     for similarity in (0.95, 0.8):
