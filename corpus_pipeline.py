@@ -19,11 +19,21 @@ from tabprep.llm.queries import byte_ranks
 from tabprep.llm.storage import read_corpus, stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``dropped (id)``, each document once."""
-    kept = docs.join(dropped.select(F.col("id").alias("_dropped")), F.col("doc_id") == F.col("_dropped"), "left_anti")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_row`` of its own for each document, in the order of ``doc_id``.
+
+    That is the id itself, unless rows share an id or have none: then different
+    texts are different documents, and equal rows are one.
+    """
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count():
+        return docs.withColumn("_row", F.col("doc_id"))
+    ordered = docs.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", F.xxhash64("text"))
+    return stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "pipeline-rows")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is not in ``dropped (id)``."""
+    return rows.join(dropped.select(F.col("id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +44,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_copies(docs).where("id <> keep_id"))
+    rows = _numbered(docs)
+    return _without(rows, exact_copies(rows, "_row").where("id <> keep_id"))
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies (five-word shingles, 80 %)."""
-    return _without(docs, near_copies(docs).where("id <> component_id"))
+    rows = _numbered(docs)
+    return _without(rows, near_copies(rows, "_row").where("id <> component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

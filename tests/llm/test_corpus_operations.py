@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import distinct_content, distinct_texts
 from tabprep.llm import mixing, sketches
 from tabprep.llm.components import smallest_reachable
 from tabprep.llm.exact_copies import exact_copies
@@ -119,6 +120,16 @@ def test_near_copies_compare_every_text_of_a_repeated_id(spark):
     assert [r["component_id"] for r in found if r["id"] is None] == [None]
 
 
+def test_copies_are_dropped_without_other_texts_of_their_id(spark):
+    rng = random.Random(5)
+    long, other = sentence(rng, 80), sentence(rng, 80)
+    schema = "doc_id long, text string"
+    exact = distinct_texts(spark, spark.createDataFrame([(5, "a"), (9, "a"), (5, "b"), (None, "b"), (9, "A")], schema), "")
+    assert sorted((r["doc_id"], r["text"].lower()) for r in exact.collect()) == [(5, "b"), (9, "a")]
+    near = distinct_content(spark, spark.createDataFrame([(2, long), (5, long + " more"), (5, other)], schema), "")
+    assert sorted(near.collect()) == [(2, long), (5, other)]
+
+
 def test_odd_sketches_estimate_high_similarities():
     rng = np.random.default_rng(2)
     for similarity in (0.95, 0.8):
