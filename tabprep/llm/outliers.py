@@ -22,7 +22,7 @@ from .words import bounded_slices, byte_classes, hash_runs, hash_strings, mix, s
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW = 5
 _LETTER, _SPACE, _SYMBOL, _TAIL = range(4)
-CLASSES = np.zeros(256, np.int64)
+CLASSES = np.zeros(256, np.uint8)
 CLASSES[[ord(c) for c in " \t\n\v\f\r"]] = _SPACE
 CLASSES[[ord(c) for c in "#*$%&|<>"]] = _SYMBOL
 CLASSES[0x80:0xC0] = _TAIL  # bytes that continue a character

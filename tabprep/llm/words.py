@@ -7,7 +7,7 @@ A word is a run of characters other than the six ASCII white-space characters
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +40,13 @@ def bounded_slices(batches, column: str, max_bytes: int = SLICE_BYTES) -> Iterat
         release_memory()
 
 
+def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], max_bytes: int = SLICE_BYTES) -> pa.Array:
+    """``work`` on bounded slices of a text column, its results put together again."""
+    whole = pa.RecordBatch.from_arrays([texts], names=["text"])
+    done = [work(part.column("text")) for part in bounded_slices([whole], "text", max_bytes)]
+    return pa.concat_arrays(done) if done else work(texts)
+
+
 @dataclass
 class Words:
     """``codes[starts[i]:starts[i + 1]]`` are the words of text ``i``, as places in ``vocabulary``."""
