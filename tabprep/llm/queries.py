@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .conversation_trie import id_list_digests, prefix_trie
 from .exact_copies import exact_copies, full_digest, outline
 from .lattice import lattice_scores
 from .mixing import plan_mix
@@ -95,3 +96,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct conversation prefix with its totals, and a digest of the conversations that end there."""
+    nodes, ends = prefix_trie(turns, conversations)
+    empty = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(id_list_digests(ends), "name", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("digest", empty).alias("ends_sha256"))
