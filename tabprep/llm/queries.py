@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .centroid_search import centroid_digests, cluster_vectors
 from .conversation_trie import id_list_digests, prefix_trie
 from .exact_copies import exact_copies, full_digest, outline
 from .lattice import lattice_scores
@@ -22,6 +23,7 @@ from .packing import pack_documents
 from .personal_data import BASE_KINDS, personal_spans
 from .quality import KEEP_SCORE, fit_quality
 from .storage import read_corpus
+from .toxicity import fit_toxicity
 
 
 def byte_ranks() -> str:
@@ -104,3 +106,22 @@ def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = No
     empty = F.sha2(F.lit("").cast("binary"), 256)
     return nodes.join(id_list_digests(ends), "name", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("digest", empty).alias("ends_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster and distance, with the inertia of the cluster and of all."""
+    members, centroids = cluster_vectors(read_corpus(spark, data_dir, "embeddings"))
+    inertia = {r["cluster"]: r["inertia"] for r in members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(i, inertia.get(i, 0), sum(inertia.values()), digest) for i, digest in enumerate(centroid_digests(centroids))]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    # one row per centroid, so it may be sent to every task
+    return members.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that has not seen the labels of fold 0."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    model = fit_toxicity(docs, labels.where(_fold("doc_id", 5) != 0))
+    scored = docs.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
