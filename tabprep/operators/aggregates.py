@@ -1,160 +1,57 @@
-"""Grouped statistics: exact medians and quantiles, means, modes, profiles.
-
-Exact order statistics are computed without holding a group's rows in one
-place: rows are first collapsed to ``(group, value, count)`` with map-side
-partial aggregation, so a hot group (one ticket or one class holding a third
-of all rows) costs only as many rows as it has *distinct* values.  Running
-counts over those distinct values then locate the wanted ranks.
-"""
+"""Grouped statistics: exact medians and quantiles, means, modes, profiles."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..errors import require_columns
-
-_N = "_n"
-_LO = "_rank_lo"
-_HI = "_rank_hi"
-_TOTAL = "_total"
-_ALL = "_all"
-
-
-# Value-range buckets used to rank an ungrouped column's distinct values.
-RANK_BUCKETS = 1024
-
-
-def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Distinct values per group with the 0-based rank range they occupy.
-
-    Returns ``keys..., value, _n, _rank_lo, _rank_hi, _total`` where the
-    value occupies ranks ``[_rank_lo, _rank_hi)`` among the group's non-null
-    values and ``_total`` is the group's non-null count.  A group whose values
-    are all NULL keeps one row with a NULL value and ``_total`` 0.
-
-    Without keys the whole column is one group; its distinct values are then
-    ranked through equal-width value buckets (see :func:`_ranked_global`), so
-    no window holds all of them.
-    """
-    if not keys:
-        return _ranked_global(df, value)
-    keys = list(keys)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_N))
-    nn = F.when(F.col(value).isNotNull(), F.col(_N)).otherwise(F.lit(0))
-    running = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col(value).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    whole = Window.partitionBy(*keys)
-    return (
-        counts.withColumn(_HI, F.sum(nn).over(running))
-        .withColumn(_LO, F.col(_HI) - nn)
-        .withColumn(_TOTAL, F.sum(nn).over(whole))
-    )
+from .ranking import edge_ranks, middle_ranks, order_statistics
 
 
-def _ranked_global(df: DataFrame, value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """:func:`ranked_values` for one ungrouped column.
-
-    Distinct values (map-side counted) fall into equal-width buckets between
-    the column's minimum and maximum; bucket totals (a table of at most
-    ``buckets + 1`` rows, broadcast) give each bucket's first rank, and a
-    window within each bucket adds the running count.
-    """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias(_N)).withColumn(_ALL, F.lit(0))
-    nn = F.when(F.col(value).isNotNull(), F.col(_N)).otherwise(F.lit(0))
-    span = counts.agg(F.min(value).alias("_lo_v"), F.max(value).alias("_hi_v"))
-    width = F.col("_hi_v") - F.col("_lo_v")
-    position = F.when(width > 0, (F.col(value) - F.col("_lo_v")) / width * buckets).otherwise(F.lit(0))
-    bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(
-        F.least(F.floor(position), F.lit(buckets - 1))
-    ).cast("int")
-    counts = counts.crossJoin(F.broadcast(span)).withColumn("_bucket", bucket).drop("_lo_v", "_hi_v")
-    totals = counts.groupBy("_bucket").agg(F.sum(nn).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy()).alias(_TOTAL),
-    )
-    within = (
-        Window.partitionBy("_bucket")
-        .orderBy(F.col(value).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = counts.join(F.broadcast(offsets), "_bucket").withColumn(
-        _HI, F.col("_offset") + F.sum(nn).over(within)
-    )
-    return ranked.withColumn(_LO, F.col(_HI) - nn).drop("_bucket", "_offset")
-
-
-def _value_at(rank: Column, value: str) -> Column:
-    """Aggregate: the value whose rank range holds ``rank``."""
-    hit = F.col(value).isNotNull() & (F.col(_LO) <= rank) & (rank < F.col(_HI))
-    return F.max(F.when(hit, F.col(value)))
-
-
-def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
-    count_out: str | None = None,
-) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", count_out: str | None = None) -> DataFrame:
     """Exact median of non-null ``value`` per group: the middle value, or the
     mean of the middle two for an even count; NULL when the group has none.
 
     One row per group present in ``df`` (also groups whose values are all NULL).
     """
-    require_columns(df, [*keys, value])
-    ranked = ranked_values(df.select(*keys, value), keys, value)
-    gkeys = list(keys) or [_ALL]
-    n = F.col(_TOTAL)
-    lo = _value_at(F.floor((n - 1) / 2), value)
-    hi = _value_at(F.floor(n / 2), value)
-    aggs = [((lo + hi) / 2).alias(out)]
+    found = order_statistics(df, keys, {value: middle_ranks})
+    aggs = [F.avg("value").alias(out)]
     if count_out:
-        aggs.append(F.max(_TOTAL).cast("long").alias(count_out))
-    res = ranked.groupBy(*gkeys).agg(*aggs)
-    return res.drop(_ALL) if not keys else res
+        aggs.append(F.max("total").alias(count_out))
+    return found.groupBy(*keys, "column").agg(*aggs).drop("column")
+
+
+def exact_medians(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row with the exact median of each whole column, under its new name."""
+    found = order_statistics(df, [], {c: middle_ranks for c in columns})
+    return found.agg(*[F.avg(F.when(F.col("column") == c, F.col("value"))).alias(name) for c, name in columns.items()])
 
 
-def quantile_edges_frame(df: DataFrame, value: str, q: int) -> DataFrame:
-    """Edges ``e_0..e_q`` of ``q`` equal-frequency bins of non-null ``value``.
+def quantile_edges(df: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
+    """Edges ``e_0..e_q`` of ``q`` equally full bins for each ``column: q``, all in one pass.
 
-    With ``v_0 <= ... <= v_(n-1)`` the sorted values and ``k, r`` the integer
+    With ``v_0 <= ... <= v_(n-1)`` the sorted non-null values and ``k, r`` the integer
     quotient and remainder of ``i*(n-1)`` by ``q``, the edge is
-    ``e_i = v_k + (r/q) * (v_(k+1) - v_k)`` (``v_k`` when ``r`` is 0).  Integer
-    rank arithmetic keeps values that sit exactly on an edge stable.
-    Returns one row with columns ``e0..eq`` and ``n``.
+    ``e_i = v_k + (r/q) * (v_(k+1) - v_k)`` (``v_k`` when ``r`` is 0).  Integer rank
+    arithmetic keeps values that sit exactly on an edge stable.  Only the values
+    around the edges are collected.
     """
-    ranked = ranked_values(df.select(value), [], value)
-    n = F.col(_TOTAL)
-    aggs = []
-    for i in range(q + 1):
-        pos = F.lit(i) * (n - 1)
-        k = F.floor(pos / q)
-        r = pos - k * q
-        vk = _value_at(k, value)
-        vk1 = _value_at(k + 1, value)
-        aggs += [vk.alias(f"_v{i}"), vk1.alias(f"_w{i}"), F.max(r).alias(f"_r{i}")]
-    agg = ranked.groupBy(_ALL).agg(*aggs, F.max(_TOTAL).alias("n"))
-    edges = []
-    for i in range(q + 1):
-        vk, vk1, r = F.col(f"_v{i}"), F.col(f"_w{i}"), F.col(f"_r{i}")
-        edges.append(
-            F.when(r == 0, vk).otherwise(vk + (r.cast("double") / q) * (vk1 - vk)).alias(f"e{i}")
-        )
-    return agg.select(*edges, "n")
-
-
-def quantile_edges(df: DataFrame, value: str, q: int) -> list[float]:
-    """Collect the ``q + 1`` exact edges (a bounded result) to the driver."""
-    row = quantile_edges_frame(df, value, q).first()
-    if row is None or row["n"] is None or row["n"] == 0:
-        raise ValueError(f"no non-null values in {value!r} to bin")
-    return [float(row[f"e{i}"]) for i in range(q + 1)]
+    found: dict[str, dict[int, float]] = {c: {} for c in bins}
+    totals = dict.fromkeys(bins, 0)
+    for row in order_statistics(df, [], {c: edge_ranks(q) for c, q in bins.items()}).collect():
+        totals[row["column"]] = row["total"]
+        found[row["column"]][row["rank"]] = row["value"]
+    edges = {}
+    for column, q in bins.items():
+        if not totals[column]:
+            raise ValueError(f"no non-null values in {column!r} to bin")
+        values, edges[column] = found[column], []
+        for i in range(q + 1):
+            k, r = divmod(i * (totals[column] - 1), q)
+            edges[column].append(values[k] + (r / q) * (values[k + 1] - values[k]) if r else values[k])
+    return edges
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], columns: dict[str, Column | str],

@@ -58,9 +58,8 @@ def pooled_bins(df: DataFrame, spec: Mapping[str, int], fit_rows: DataFrame | No
     """
     require_columns(df, spec.keys())
     source = fit_rows if fit_rows is not None else df
-    edges = {}
-    for column, q in spec.items():
-        edges[column] = quantile_edges(source, column, q)
+    edges = quantile_edges(source, spec)
+    for column in spec:
         check_distinct_edges(column, edges[column])
     out = dict(out or {})
     binned = df.withColumns(
@@ -115,7 +114,7 @@ class QuantileBinner(Estimator, _BinnerParams, StatefulStage):
         require_columns(df, cols)
         model = QuantileBinnerModel()
         self._copyValues(model)
-        model._edges = {c: merge_close_edges(quantile_edges(df, c, q)) for c, q in zip(cols, qs)}
+        model._edges = {c: merge_close_edges(e) for c, e in quantile_edges(df, dict(zip(cols, qs))).items()}
         return model
 
 

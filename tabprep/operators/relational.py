@@ -91,30 +91,24 @@ def filter_groups(df: DataFrame, key: str, size: Column, label: str) -> DataFram
 
 
 def shared_group_rate_table(
-    rows: DataFrame, key: str, size: str, label: str, split_col: str = "split",
-    train: str = "train", test: str = "test",
+    rows: DataFrame, key: str, size: str | None, label: str, split_col: str = "split",
+    train: str = "train", test: str = "test", count_out: str = "_rows",
 ) -> DataFrame:
-    """Per-key label mean of train rows, for keys that qualify.
+    """Number of rows per key and, for keys that qualify, the label mean of its train rows.
 
     A key qualifies when it occurs in both splits and the mean of ``size`` over
-    its train rows is above 1.  One conditional aggregate answers all three
-    questions, so the key is shuffled once.  Returns ``(key, _rate)``.
+    its train rows is above 1; without ``size`` the key's number of rows in both
+    splits is its size.  One aggregate over the rows as they are answers all of
+    this, so a hot key is combined before the only shuffle.  Returns ``(key,
+    count_out, _rate)``, with a null rate for keys that do not qualify.
     """
     is_train = F.col(split_col) == train
     is_test = F.col(split_col) == test
-    stats = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count_if(is_train).alias("_n_train"),
-            F.count_if(is_test).alias("_n_test"),
-            F.avg(F.when(is_train, F.col(size))).alias("_mean_size"),
-            F.avg(F.when(is_train, F.col(label))).alias("_rate"),
-        )
-    )
-    return stats.where(
-        (F.col("_n_train") > 0) & (F.col("_n_test") > 0) & (F.col("_mean_size") > 1)
-    ).select(key, "_rate")
+    mean_size = F.avg(F.when(is_train, F.col(size))) if size else F.count(F.lit(1))
+    qualifies = (F.count_if(is_train) > 0) & (F.count_if(is_test) > 0) & (mean_size > 1)
+    rate = F.avg(F.when(is_train, F.col(label)))
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias(count_out), F.when(qualifies, rate).alias("_rate"))
 
 
 def label_prior(rows: DataFrame, label: str, split_col: str = "split",
@@ -135,14 +129,14 @@ def apply_group_rate(rows: DataFrame, rate_table: DataFrame, prior: DataFrame, k
     ).drop("_rate", "_prior")
 
 
-def shared_group_rate(rows: DataFrame, key: str, size: str, label: str, rate_out: str,
+def shared_group_rate(rows: DataFrame, key: str, size: str | None, label: str, rate_out: str,
                       flag_out: str, split_col: str = "split") -> DataFrame:
     """Train label mean per shared, multi-member group, else the train prior.
 
     ``rows`` holds both splits, tagged by ``split_col``; a train row's own
-    label is part of its group's rate.
+    label is part of its group's rate.  ``size`` as in :func:`shared_group_rate_table`.
     """
-    require_columns(rows, [key, size, label, split_col])
-    table = shared_group_rate_table(rows, key, size, label, split_col)
+    require_columns(rows, [key, *([size] if size else []), label, split_col])
+    table = shared_group_rate_table(rows, key, size, label, split_col).where("_rate is not null").select(key, "_rate")
     prior = label_prior(rows, label, split_col)
     return apply_group_rate(rows, table, prior, key, rate_out, flag_out)

@@ -125,20 +125,13 @@ SELECT PassengerId, coalesce(({RAW_TITLE_SQL}) = 'Mrs', false)::INTEGER AS IsMar
 
 def blend_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family and ticket shared-group rates of the cleaned rows and their row means."""
-    from .pooled import clean, load_rows
-
-    cleaned, _ = clean(load_rows(spark, data_dir))
-    rows = cleaned.select(
+    rows = read_passengers(spark, data_dir, columns=["PassengerId", "Survived", "Name", "SibSp", "Parch", "Ticket"]).select(
         "split", "PassengerId", "Survived", "Ticket",
         text.surname("Name", ",").alias("Family"), bands.household_size().alias("FamilySize"),
     )
-    counts = rows.where(F.col("Ticket").isNotNull()).groupBy("Ticket").agg(
-        F.count(F.lit(1)).alias("TicketFrequency")
-    )
-    rows = rows.join(counts, "Ticket", "left")
     rows = rel.shared_group_rate(rows, "Family", "FamilySize", "Survived",
                                  "FamilySurvivalRate", "FamilySurvivalRateNA")
-    rows = rel.shared_group_rate(rows, "Ticket", "TicketFrequency", "Survived",
+    rows = rel.shared_group_rate(rows, "Ticket", None, "Survived",
                                  "TicketSurvivalRate", "TicketSurvivalRateNA")
     return rows.select(
         "PassengerId", "FamilySurvivalRate", "TicketSurvivalRate",

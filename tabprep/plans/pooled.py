@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..errors import require_columns
 from ..functions.bands import case_bands, household_size
 from ..functions.text import TITLE_GROUPS, deck, equals_flag, merge_values, raw_title, surname
-from ..operators.aggregates import column_mode, group_frequency, quantile_edges
+from ..operators.aggregates import column_mode, quantile_edges
 from ..operators.binning import check_distinct_edges, pooled_bin
 from ..operators.encode import (
     OneHotEncoder,
@@ -164,23 +164,17 @@ class PooledFeatures(Estimator, _FeatureParams, StatefulStage):
         require_columns(rows, CLEAN_COLUMNS)
         model = PooledFeaturesModel()
         self._copyValues(model)
-        edges = {}
-        for column, q in (("Age", AGE_BINS), ("Fare", FARE_BINS)):
-            edges[column] = quantile_edges(rows, column, q)
+        edges = quantile_edges(rows, {"Age": AGE_BINS, "Fare": FARE_BINS})
+        for column in edges:
             check_distinct_edges(column, edges[column])
         model._edges = edges
-        tickets = materialize(group_frequency(rows, "Ticket", "TicketFrequency"))
-        derived = rows.select(
-            "split", LABEL, "Ticket",
-            surname("Name", ",").alias("Family"),
-            household_size().alias("FamilySize"),
-        ).join(tickets, "Ticket", "left")
-        fam = shared_group_rate_table(derived, "Family", "FamilySize", LABEL)
-        tkt = shared_group_rate_table(derived, "Ticket", "TicketFrequency", LABEL)
-        # one table per ticket (count and rate), so rows are shuffled on Ticket once
-        ticket_stats = tickets.join(tkt.withColumnRenamed("_rate", "TicketSurvivalRate"), "Ticket", "left")
-        model._tickets = materialize(ticket_stats)
-        model._family = materialize(fam.withColumnRenamed("_rate", "FamilySurvivalRate"))
+        families = rows.select("split", LABEL, surname("Name", ",").alias("Family"), household_size().alias("FamilySize"))
+        fam = shared_group_rate_table(families, "Family", "FamilySize", LABEL).where("_rate is not null").select(
+            "Family", F.col("_rate").alias("FamilySurvivalRate"))
+        # one table per ticket (count and rate), so rows are joined on Ticket once
+        tickets = shared_group_rate_table(rows, "Ticket", None, LABEL, count_out="TicketFrequency")
+        model._tickets = materialize(tickets.withColumnRenamed("_rate", "TicketSurvivalRate"))
+        model._family = materialize(fam)
         model._ticket_rows, model._family_rows = model._tickets.count(), model._family.count()
         prior = _train(rows).agg(F.avg(LABEL).alias("p")).first()["p"]
         model._prior = prior
@@ -438,11 +432,15 @@ def to_long(wide: DataFrame, ids: list[str], features: list[str]) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rows of both passenger tables, tagged by split."""
+    """Distinct rows of both passenger tables, tagged by split.
+
+    They are stored, so that the stages fitted on them neither read the raw tables
+    nor remove copies again.
+    """
     train, test = read_train(spark, data_dir), read_test(spark, data_dir)
     require_columns(train, TRAIN_COLUMNS)
     require_columns(test, TEST_COLUMNS)
-    return tagged_union(train, test)
+    return materialize(tagged_union(train, test))
 
 
 def title_groups(spark: SparkSession, data_dir: str) -> dict:

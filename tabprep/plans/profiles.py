@@ -56,9 +56,7 @@ def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("Rows"), F.avg("Survived").alias("Prior"),
         F.avg("Age").alias("AgeMean"), F.avg("Fare").alias("FareMean"),
     )
-    age = agg.exact_median(train, [], "Age", "AgeMedian")
-    fare = agg.exact_median(train, [], "Fare", "FareMedian")
-    return base.crossJoin(age).crossJoin(fare).select(
+    return base.crossJoin(agg.exact_medians(train, {"Age": "AgeMedian", "Fare": "FareMedian"})).select(
         "Rows", "Prior", "AgeMean", "AgeMedian", "FareMean", "FareMedian"
     )
 

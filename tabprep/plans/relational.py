@@ -165,12 +165,7 @@ UNION ALL
 def shared_group_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket survival rate for shared multi-member tickets, else the prior, with a flag."""
     rows = read_passengers(spark, data_dir, columns=["PassengerId", "Ticket", "Survived"])
-    counts = rows.where(F.col("Ticket").isNotNull()).groupBy("Ticket").agg(
-        F.count(F.lit(1)).alias("TicketFrequency")
-    )
-    rows = rows.join(counts, "Ticket", "left")
-    out = rel.shared_group_rate(rows, "Ticket", "TicketFrequency", "Survived",
-                                "TicketSurvivalRate", "TicketSurvivalRateNA")
+    out = rel.shared_group_rate(rows, "Ticket", None, "Survived", "TicketSurvivalRate", "TicketSurvivalRateNA")
     return out.select("PassengerId", "split", "Ticket", "TicketSurvivalRate", "TicketSurvivalRateNA")
 
 

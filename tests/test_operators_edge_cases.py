@@ -162,7 +162,7 @@ def test_quantile_edges_match_numpy(spark):
 
     values = [float(v) for v in np.random.default_rng(7).integers(0, 50, 997)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = agg.quantile_edges(df, "x", 13)
+    got = agg.quantile_edges(df, {"x": 13})["x"]
     want = np.quantile(np.array(values), [i / 13 for i in range(14)])
     assert np.allclose(got, want, rtol=0, atol=1e-12)
 
