@@ -77,12 +77,15 @@ def merge_close_edges(edges: Sequence[float], tol: float = MERGE_TOLERANCE) -> l
     return kept
 
 
-def fitted_bin(c: Column, kept_edges: Sequence[float], column: str) -> Column:
+def fitted_bin(c: Column, kept_edges: Sequence[float], column: str, nulls: str = "error") -> Column:
     """Left-closed bin: count of kept inner edges at or below the value.
 
-    Values outside the fitted range fall into the end bins; NULL fails the job.
+    Values outside the fitted range fall into the end bins; NULL fails the job,
+    or stays NULL if ``nulls`` is ``keep``.
     """
     bin_ = count_below(c, list(kept_edges)[1:-1], inclusive=True)
+    if nulls == "keep":
+        return bin_
     return F.when(c.isNull(), F.raise_error(F.lit(f"NULL value in binned column {column}"))).otherwise(bin_)
 
 
@@ -90,6 +93,11 @@ class _BinnerParams(Params):
     columns = Param(Params._dummy(), "columns", "columns to bin", TypeConverters.toListString)
     numBins = Param(Params._dummy(), "numBins", "bins per column", TypeConverters.toListInt)
     outputCols = Param(Params._dummy(), "outputCols", "output columns", TypeConverters.toListString)
+    nulls = Param(Params._dummy(), "nulls", "'error' or 'keep' for rows without a value", TypeConverters.toString)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(nulls="error")
 
 
 class QuantileBinner(Estimator, _BinnerParams, StatefulStage):
@@ -100,8 +108,9 @@ class QuantileBinner(Estimator, _BinnerParams, StatefulStage):
     """
 
     def __init__(self, columns: Sequence[str] | None = None, numBins: Sequence[int] | None = None,
-                 outputCols: Sequence[str] | None = None):
+                 outputCols: Sequence[str] | None = None, nulls: str = "error"):
         super().__init__()
+        self._set(nulls=nulls)
         if columns is not None:
             self._set(columns=list(columns))
             self._set(outputCols=list(outputCols or columns))
@@ -137,7 +146,7 @@ class QuantileBinnerModel(Model, _BinnerParams, StatefulStage):
         cols = self.getOrDefault(self.columns)
         outs = self.getOrDefault(self.outputCols)
         return df.withColumns(
-            {o: fitted_bin(F.col(c), self._edges[c], c) for c, o in zip(cols, outs)}
+            {o: fitted_bin(F.col(c), self._edges[c], c, self.getOrDefault(self.nulls)) for c, o in zip(cols, outs)}
         )
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..operators import forest as rf
 from ..operators.folds import stratified_folds as assign_folds
-from ..operators.metrics import roc_auc
-from ..session import run_dir
+from ..operators.metrics import band_area, mean_roc_band, roc_auc, roc_auc_from_points, roc_interpolate, roc_points
+from ..session import materialize, run_dir
 from ..sources import sinks
 from ..sources.tables import KEY, LABEL, read_train
 from . import fitted, pooled
@@ -104,15 +104,16 @@ class CrossValidation:
                     "Feature string, Fold int, Importance double", "importances")
         return self
 
-    def score(self) -> "CrossValidation":
-        """Score every row with every fitted forest; write ``probabilities``."""
+    def score(self, held_out_only: bool = False) -> "CrossValidation":
+        """Score every row, or just those held out, with every fitted forest; write ``probabilities``."""
         rows = self.table("matrix")
         # a row meets thousands of trees, so even few rows are worth spreading over all cores
         parts = max(self.spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_PARTITION))
         rows = rows.repartition(parts, KEY)
         role = F.when(F.col("split") == "test", "test").when(F.col("fold") == F.col("_of"), "validation").otherwise("fit")
         for fold, forest in self.forests.items():
-            scored = forest.probability(rows).withColumn("_of", F.lit(fold))
+            wanted = rows.where(F.col("fold") == fold) if held_out_only else rows
+            scored = forest.probability(wanted).withColumn("_of", F.lit(fold))
             scored.select(role.alias("role"), KEY, "p", LABEL).write.mode("overwrite").parquet(
                 f"{self.out_dir}/probabilities/fold={fold}")
         return self
@@ -183,6 +184,25 @@ def forest_predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("fold").cast("int").alias("fold"), "role", KEY, "p")
 
 
+def curves_with_band(scored: DataFrame) -> DataFrame:
+    """ROC curves of ``scored (fold, label, p)`` on the common grid, then their mean (fold NULL) with its band."""
+    points = materialize(roc_points(scored, ["fold"], LABEL, "p"))
+    curves = materialize(roc_interpolate(points, ["fold"]))
+    none = F.lit(None).cast("double")
+    each = curves.join(roc_auc_from_points(points, ["fold"]), "fold").select(
+        F.col("fold").cast("int").alias("fold"), "grid_index", "fpr", "tpr", none.alias("lower"), none.alias("upper"), "auc")
+    band = mean_roc_band(curves)
+    mean = band.crossJoin(F.broadcast(band_area(band))).select(  # one row
+        F.lit(None).cast("int").alias("fold"), "grid_index", "fpr", F.col("mean_tpr").alias("tpr"), "lower", "upper",
+        F.col("mean_auc").alias("auc"))
+    return each.unionByName(mean)
+
+
+def forest_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curves of the fold forests on the rows that each has not seen, with areas, mean and band."""
+    return curves_with_band(pooled_run(spark, data_dir).fit().score(held_out_only=True).table("probabilities"))
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised impurity importance of each feature in each fold's forest."""
     return pooled_run(spark, data_dir).fit().table("importances")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..errors import require_columns
@@ -134,29 +134,34 @@ class PassengerCleanerModel(Model, _CleanerParams, StatefulStage):
 class _FeatureParams(Params):
     titleGroups = Param(Params._dummy(), "titleGroups", "raw title -> title group (JSON object)",
                         TypeConverters.identity)
+    repeatedEdges = Param(Params._dummy(), "repeatedEdges", "'error' or 'drop' when two bin edges are equal",
+                          TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(titleGroups={v: k for k, vs in TITLE_GROUPS.items() for v in vs})
+        self._setDefault(repeatedEdges="error", titleGroups={v: k for k, vs in TITLE_GROUPS.items() for v in vs})
 
 
-def _title_expr(groups: dict) -> F.Column:
+def merged_title(name: str | Column, groups: dict[str, str]) -> Column:
+    """The raw title of a name, or the group that ``groups`` (a small, fixed table) puts it in."""
     by_label: dict[str, list[str]] = {}
     for raw, label in groups.items():
         by_label.setdefault(label, []).append(raw)
-    return merge_values(raw_title("Name"), by_label)
+    return merge_values(raw_title(name), by_label)
 
 
 class PooledFeatures(Estimator, _FeatureParams, StatefulStage):
     """Learn the pooled feature statistics from cleaned rows of both splits.
 
-    Bin edges (Age 10, Fare 13) come from all rows and must be distinct;
+    Bin edges (Age 10, Fare 13) come from all rows and must be distinct, unless
+    ``repeatedEdges`` is ``drop``;
     ticket counts span both splits; family and ticket rates follow the
     shared-group rule with the train prior as fallback.
     """
 
-    def __init__(self, titleGroups: dict | None = None):
+    def __init__(self, titleGroups: dict | None = None, repeatedEdges: str = "error"):
         super().__init__()
+        self._set(repeatedEdges=repeatedEdges)
         if titleGroups is not None:
             self._set(titleGroups=titleGroups)
 
@@ -166,6 +171,8 @@ class PooledFeatures(Estimator, _FeatureParams, StatefulStage):
         self._copyValues(model)
         edges = quantile_edges(rows, {"Age": AGE_BINS, "Fare": FARE_BINS})
         for column in edges:
+            if self.getOrDefault(self.repeatedEdges) == "drop":
+                edges[column] = sorted(set(edges[column]))
             check_distinct_edges(column, edges[column])
         model._edges = edges
         families = rows.select("split", LABEL, surname("Name", ",").alias("Family"), household_size().alias("FamilySize"))
@@ -214,7 +221,7 @@ class PooledFeaturesModel(Model, _FeatureParams, StatefulStage):
                 "Family": surname("Name", ","),
                 "FamilySize": household_size(),
                 "IsMarried": equals_flag(raw_title("Name"), "Mrs"),
-                "Title": _title_expr(self.getOrDefault(self.titleGroups)),
+                "Title": merged_title("Name", self.getOrDefault(self.titleGroups)),
             }
         )
         out = out.join(self._tickets, ["Ticket"], "left")
