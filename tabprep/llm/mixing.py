@@ -75,8 +75,9 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         water_fill(weighted, max_epochs).withColumn("whole", F.floor(epochs + 1e-12))
         .withColumn("part", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))), "mix-targets")
     cuts = _cuts(sizes, targets)
-    known = targets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source").withColumnRenamed(
-        "source", "of")
+    # one row per source, stored so that Spark sees its size and need not deal out documents by source
+    known = stored(targets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source").withColumnRenamed(
+        "source", "of"), "mix-plan")
     extra = (F.col("spot") < F.coalesce("cut", F.lit(0))).cast("long")
     return sizes.join(known, F.col("source").eqNullSafe(F.col("of"))).select(
         "id", "source", "size", "source_size", "target", (F.col("whole") + extra).alias("copies"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
 ACCEPT = 0.5
+RUN = 256  # matches
 
 
 def _digits(value: Column) -> Column:
@@ -91,25 +92,45 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Every match with its place: the gaps between matches and the matches add up to the text."""
+def _matches(text: Column, pattern: str, valid) -> Column:
+    """Every valid match with its place and the characters before it.
+
+    The gaps between matches and the matches add up to the text.  They are walked in
+    runs, so that a list which grows with every match stays short.
+    """
     pairs = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
     def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["0"])
-        end = start + F.length(pair["1"])
-        hit = F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("value"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(pair["1"].isNull(), state["hits"]).otherwise(F.array_append(state["hits"], hit)).alias("hits"))
+        gap, value = pair["0"], F.coalesce(pair["1"], F.lit(""))
+        start = state["at"] + F.length(gap)
+        before = _last(F.concat(state["before"], _last(gap)))
+        hit = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), before.alias("before"))
+        kept = pair["1"].isNotNull() if valid is None else pair["1"].isNotNull() & valid(value)
+        return F.struct((start + F.length(value)).alias("at"), _last(F.concat(before, _last(value))).alias("before"),
+                        F.when(kept, F.array_append(state["hits"], hit)).otherwise(state["hits"]).alias("hits"))
+
+    def walk(found: Column) -> Column:
+        def add_run(state: Column, first: Column) -> Column:
+            begin = F.struct(state["at"].alias("at"), state["before"].alias("before"), none.alias("hits"))
+            run = F.aggregate(F.slice(found, first, F.lit(RUN)), begin, add)
+            return F.transform(F.array(run), lambda r: F.struct(
+                r["at"].alias("at"), r["before"].alias("before"), F.array_append(state["runs"], r["hits"]).alias("runs")))[0]
+
+        begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array(none).alias("runs"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(found), F.lit(RUN)), begin, add_run, lambda state: state["runs"]))
+
+    # an array of one binds a value, which each step would otherwise compute again
+    return F.transform(F.array(pairs), walk)[0]
+
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("hits")), add, lambda state: state["hits"])
+def _last(value: Column) -> Column:
+    return F.substring(value, -CONTEXT_CHARS, CONTEXT_CHARS)
 
 
 def _scored(text: Column, kind: Kind, rank: int) -> Column:
     def score(hit: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(hit["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                     F.least(hit["start"], F.lit(CONTEXT_CHARS))))
+        before = F.lower(hit["before"])
         total = F.lit(kind.score)
         if kind.near:
             total = total + F.when(before.rlike(kind.near), 0.3).otherwise(0.0)
@@ -117,10 +138,7 @@ def _scored(text: Column, kind: Kind, rank: int) -> Column:
             total = total - F.when(before.rlike(kind.unlike), 0.2).otherwise(0.0)
         return F.least(total, F.lit(1.0))
 
-    hits = _matches(text, kind.pattern)
-    if kind.valid is not None:
-        hits = F.filter(hits, lambda hit: kind.valid(hit["value"]))
-    spans = F.transform(hits, lambda hit: F.struct(
+    spans = F.transform(_matches(text, kind.pattern, kind.valid), lambda hit: F.struct(
         hit["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), hit["end"].alias("end"),
         hit["value"].alias("value"), score(hit).alias("score")))
     empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string,score:double>>")

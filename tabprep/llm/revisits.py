@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 # Header fields that a 304 answer updates in a stored response.
 RENEWED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 TRACKING = r"^(utm_[a-z][^=]*|ref|fbclid|gclid|sessionid)(=|$)"
@@ -48,16 +50,17 @@ def resolve_revisits(records: DataFrame, period: str = "minute") -> DataFrame:
     is carried on to later ones of its day, and that of each day to later days, so
     a URL with very many records is spread.
     """
-    rows = records.select(
-        F.col("record_id").cast("long").alias("record_id"), (F.col("record_type") == "response").alias("full"),
+    # records are told apart by a number of their own, since equal ones may occur
+    rows = stored(records.select(
+        F.monotonically_increasing_id().alias("row"), F.col("record_id").cast("long").alias("record_id"), (F.col("record_type") == "response").alias("full"),
         canonical_url(F.col("url")).alias("page"), "fetched_at", F.date_trunc(period, "fetched_at").alias("period"), "headers"
-    ).where(F.col("record_type").isin("response", "revisit"))
+    ).where(F.col("record_type").isin("response", "revisit")), "archive-records")
     validators = F.struct(
-        F.col("record_id").alias("id"), F.try_element_at("headers", F.lit("etag")).alias("etag"),
+        F.col("row").alias("row"), F.col("record_id").alias("id"), F.try_element_at("headers", F.lit("etag")).alias("etag"),
         F.try_element_at("headers", F.lit("last-modified")).alias("modified"))
-    known = rows.select("record_id", "full", "page", "fetched_at", "period", validators.alias("own")).where(
+    known = rows.select("row", "record_id", "full", "page", "fetched_at", "period", validators.alias("own")).where(
         "page is not null and fetched_at is not null")
-    order = F.struct("fetched_at", "record_id")
+    order = F.struct("fetched_at", "record_id", "row")
     ends = (known.where("full").groupBy("page", "period").agg(F.max_by("own", order).alias("last"))
             .unionByName(known.where("not full").select("page", "period").distinct(), allowMissingColumns=True)
             .groupBy("page", "period").agg(F.max("last").alias("last")).withColumn("day", F.date_trunc("day", "period")))
@@ -70,20 +73,21 @@ def resolve_revisits(records: DataFrame, period: str = "minute") -> DataFrame:
             .select("page", "day", earlier(["page"], "day").alias("older")))
     carried = (ends.withColumn("newer", earlier(["page", "day"], "period")).join(days, ["page", "day"])
                .select("page", "period", F.coalesce("newer", "older").alias("carried")))
-    inside = Window.partitionBy("page", "period").orderBy("fetched_at", F.col("full").desc(), "record_id")
+    inside = Window.partitionBy("page", "period").orderBy("fetched_at", F.col("full").desc(), "record_id", "row")
     near = known.withColumn("near", F.last(F.when(F.col("full"), F.col("own")), ignorenulls=True).over(inside)).where("not full")
     stands = near.join(carried, ["page", "period"], "left").select(
-        F.col("record_id").alias("revisit"), "own", F.coalesce("near", "carried").alias("from"))
+        F.col("row").alias("revisit"), "own", F.coalesce("near", "carried").alias("from"))
     compared = F.coalesce(F.col("own.etag") == F.col("from.etag"), F.col("own.modified") == F.col("from.modified"), F.lit(True))
     outcome = F.when(F.col("from").isNull(), "missing").when(compared, "resolved").otherwise("changed")
     found = stands.withColumn("outcome", outcome).select(
-        "revisit", "outcome", F.when(F.col("outcome") == "resolved", F.col("from.id")).alias("response_id"))
+        "revisit", "outcome", *[F.when(F.col("outcome") == "resolved", F.col(f"from.{c}")).alias(to)
+                                for c, to in (("id", "response_id"), ("row", "response_row"))])
 
-    stored_headers = rows.where("full").select(F.col("record_id").alias("response_id"), F.col("headers").alias("kept"))
+    stored_headers = rows.where("full").select(F.col("row").alias("response_row"), F.col("headers").alias("kept"))
     empty = F.create_map().cast("map<string,string>")
     renewed = F.map_filter(F.coalesce("headers", empty), lambda name, _: name.isin(*RENEWED))
     unchanged = F.map_filter(F.coalesce("kept", empty), lambda name, _: ~F.map_contains_key(F.col("renewed"), name))
-    return (rows.where("not full").join(found, F.col("record_id") == F.col("revisit"), "left")
-            .join(stored_headers, "response_id", "left").withColumn("renewed", renewed)
+    return (rows.where("not full").join(found, F.col("row") == F.col("revisit"), "left")
+            .join(stored_headers, "response_row", "left").withColumn("renewed", renewed)
             .select("record_id", "fetched_at", "response_id", F.coalesce("outcome", F.lit("missing")).alias("outcome"),
-                    F.when(F.col("response_id").isNotNull(), F.map_concat(unchanged, "renewed")).alias("headers")))
+                    F.when(F.col("response_row").isNotNull(), F.map_concat(unchanged, "renewed")).alias("headers")))

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 BLOCK_TOKENS = 1 << 20
 
 
@@ -44,15 +46,17 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, dtype: str = "
     documents.  A file is read by one task, so files should stay below 2 GB.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
-    blocks = files.mapInArrow(_ends(end_id, dtype, block_tokens), "path string, block long, size long, ends array<long>")
+    blocks = stored(files.mapInArrow(_ends(end_id, dtype, block_tokens), "path string, block long, size long, ends array<long>"), "token-blocks")
     order = Window.partitionBy("path").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    # prefix scan over block summaries: tokens and documents before the block, and where the open document began
-    last_end = F.when(F.size("ends") > 0, F.col("base") + F.element_at("ends", -1) + 1)
-    placed = (blocks.withColumn("base", F.coalesce(F.sum("size").over(before), F.lit(0)))
-              .withColumn("earlier", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-              .withColumn("opened", F.coalesce(F.last(last_end, ignorenulls=True).over(before), F.lit(0)))
-              .withColumn("final", F.lead("block").over(order).isNull()))
+    # prefix scan over one summary per block: tokens and documents before it, and where the open document began
+    summary = blocks.select("path", "block", "size", F.size("ends").alias("number"), F.try_element_at("ends", F.lit(-1)).alias("last"))
+    based = summary.withColumn("base", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    scanned = based.select(
+        "path", "block", "base", F.coalesce(F.sum("number").over(before), F.lit(0)).alias("earlier"),
+        F.coalesce(F.last(F.col("base") + F.col("last") + 1, ignorenulls=True).over(before), F.lit(0)).alias("opened"),
+        F.lead("block").over(order).isNull().alias("final"))
+    placed = blocks.join(scanned, ["path", "block"])
     ends = F.transform("ends", lambda e: e + F.col("base"))
     starts = F.concat(F.array("opened"), F.transform(ends, lambda e: e + 1))
     tail = F.when(F.col("final"), F.array(F.col("base") + F.col("size"))).otherwise(F.array().cast("array<long>"))

@@ -59,8 +59,11 @@ class TextEncoder:
         self._places.update(zip(new, places[unknown].tolist()))
         return places
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and the place where each text starts in it; null is empty."""
+    def encode(self, texts: pa.Array, markers: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and the place where each text starts in it; null is empty.
+
+        With ``markers`` a written-out end-of-text token becomes that token's id, else it is ordinary text.
+        """
         texts = pc.fill_null(texts, "")
         unsafe = np.flatnonzero(pc.match_substring_regex(texts, _UNSAFE).to_numpy(zero_copy_only=False))
         lists = pc.split_pattern(texts, " ")
@@ -71,7 +74,8 @@ class TextEncoder:
         heads = [self._bpe.encode_ordinary(h) for h in lists.flatten().take(pa.array(starts[:-1])).to_pylist()]
         used = np.ones(len(codes), bool)
         for i in unsafe:
-            heads[i] = self._bpe.encode(texts[int(i)].as_py(), allowed_special="all")
+            text = texts[int(i)].as_py()
+            heads[i] = self._bpe.encode(text, allowed_special="all") if markers else self._bpe.encode_ordinary(text)
             used[starts[i] + 1 : starts[i + 1]] = False
         kept = self._ids, self._lengths
         codes[starts[:-1]] = len(self._lengths) + np.arange(len(texts))
