@@ -1,8 +1,10 @@
 """Language-model score of whole texts over all their segmentations into subwords.
 
-A text is a sequence of words and an end; a word may be cut into pieces of an
-existing subword vocabulary in many ways, or stand as a whole if the training
-texts hold it.  Pieces never cross a word, so the probability of a text, summed
+A text is a sequence of words and an end.  One vocabulary holds the pieces of an
+existing subword vocabulary, the words of the training texts, and the end.
+Whatever may begin a token shares one distribution, and whatever may follow inside
+a word, its end included, another, so the probabilities of all tokens add up to
+one.  A word may be put together in many ways.  No entry crosses a word, so the probability of a text, summed
 over all segmentations, is the product of that of its words.  Each distinct word of the corpus is therefore walked once, and tasks
 look up only the distinct words of their own part of the corpus.
 """
@@ -24,7 +26,7 @@ from .tokens import text_encoder
 from .words import bounded_slices, split_words
 
 PART_BYTES = 32 << 20
-PIECE_SHARE = 0.05  # of the probability, left to words spelled in pieces
+LEAST = 0.1  # count of a piece that no training word needs
 LN10 = math.log(10)
 
 
@@ -113,20 +115,17 @@ def piece_automaton(pieces: list[str], weights: np.ndarray):
     return automaton
 
 
-def _mixed(pieces: float, count: int, tokens: int) -> float:
-    """Log10 probability of a token: as a whole by its count, or else in pieces."""
-    spelled = math.log(PIECE_SHARE) + pieces
-    if not count:
-        return spelled / LN10
-    whole = math.log((1 - PIECE_SHARE) * count / tokens)
-    return (max(whole, spelled) + math.log1p(math.exp(-abs(whole - spelled)))) / LN10
+def _either(pieces: float, whole: float) -> float:
+    """Log10 of the sum of two probabilities, given as natural logarithms."""
+    high, low = max(pieces, whole), min(pieces, whole)
+    return (high + math.log1p(math.exp(low - high))) / LN10
 
 
-def _word_scores(tokenizer: str, weights, tokens: int):
+def _word_scores(tokenizer: str, weights, entries: float, ending: float):
     def run(batches):
         automaton = piece_automaton(_pieces(tokenizer), weights.value)
         for batch in batches:
-            scores = [_mixed(marginal(" " + w, automaton), n, tokens)
+            scores = [_either(marginal(" " + w, automaton) + ending, math.log(n / entries) if n else -math.inf)
                       for w, n in zip(batch.column("word").to_pylist(), batch.column("count").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("count"), pa.array(scores)],
                                              names=["word", "count", "score"])
@@ -160,9 +159,10 @@ def lattice_scores(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     """Score every text by a subword model learned from the rows where ``train_col`` is true.
 
     Without ``train_col`` all rows are learned from.  ``tokenizer`` is a file of
-    byte-level BPE ranks, whose pieces are the vocabulary; a piece's probability
-    is its share in the vocabulary's own segmentation of the training words, with
-    one added to each count.  Training words also count as pieces of their own.
+    byte-level BPE ranks, whose pieces are entries of the vocabulary, as are all training
+    words.  An entry's probability is its share in the counts of its distribution: words
+    by their number, pieces by the segmentation of words that occur once, which tell how
+    often a new word comes up and how it is spelled.  Rows that repeat an id are texts of their own.
     Words are runs of characters other than ASCII white
     space, A-Z folded.  Returns ``(id, train, n_tokens, n_known, train_tokens,
     base_score, score)``: ``score`` is the log10 probability of the text,
@@ -181,18 +181,22 @@ def lattice_scores(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     tokens = (totals["tokens"] or 0) + trained
     distinct = totals["distinct"] + int(trained > 0)
 
-    known = vocabulary.where("count > 0")
-    uses = known.mapInArrow(_piece_counts(tokenizer), "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
-    counts = np.ones(text_encoder(tokenizer).size + 1)  # the last is the end of a text
+    once = vocabulary.where("count = 1")
+    uses = once.mapInArrow(_piece_counts(tokenizer), "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
+    counts = np.full(text_encoder(tokenizer).size + 1, LEAST)
     for row in uses.collect():  # at most one row per piece of the vocabulary
         counts[row["piece"]] += row["uses"]
-    counts[-1] += trained
-    weights = np.log(counts / counts.sum())
-
-    shared = docs.sparkSession.sparkContext.broadcast(weights[:-1])
-    scored = stored(vocabulary.mapInArrow(_word_scores(tokenizer, shared, tokens), "word string, count long, score double"), "lattice-scores")
+    counts = counts[:-1]
+    begins = np.array([piece.startswith(" ") for piece in _pieces(tokenizer)])
+    number = vocabulary.agg(F.sum("count"), F.count_if(F.col("count") == 1)).first()
+    entries = counts[begins].sum() + (number[0] or 0) + trained + LEAST
+    inside = counts[~begins].sum() + number[1] + LEAST
+    weights = np.log(counts / np.where(begins, entries, inside))
+
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    scored = stored(vocabulary.mapInArrow(_word_scores(tokenizer, shared, float(entries), math.log((number[1] + LEAST) / inside)), "word string, count long, score double"), "lattice-scores")
     looked_up = words.drop("count").join(scored, "word").select("part", "code", "count", "score")
-    score = _text_scores(_mixed(float(weights[-1]), trained, tokens), tokens, distinct, trained)
+    score = _text_scores(math.log10((trained + LEAST) / entries), tokens, distinct, trained)
     schema = "id long, train boolean, n_tokens long, n_known long, base_score double, score double"
     spoken = texts.groupBy("of").cogroup(looked_up.groupBy("part")).applyInArrow(score, schema)
     return spoken.select("id", "train", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
