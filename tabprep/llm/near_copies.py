@@ -3,10 +3,12 @@
 The job never lists the pairs of a group.  Documents that share a band key form
 families; inside a family every task holds a bounded block of documents and
 walks it from link to link, comparing each document it reaches only with those
-not reached yet.  A family too large for one block is split, and its blocks are
-tied together by shared pivot documents; whatever the pivots leave apart is then
-compared with every block.  So all links inside a family are found, and the
-output is one row per document.
+not reached yet.  A family too large for one block first falls apart into documents
+that share one of their rarest shingles, without which no two can be alike enough;
+so pages that only have a template in common are never compared.  What is still
+too large is split, and its blocks are tied together by shared pivot documents;
+whatever the pivots leave apart is then compared with every block.  So all links
+inside a family are found, and the output is one row per document.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from .words import bounded_slices, release_memory
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 1 << 20
 PIVOTS = 24
+RARITY_BITS = 18  # shingles are counted in so many places, which only sorts them by rarity
 
 
 def _banded(width: int):
@@ -111,10 +114,56 @@ def _walk_blocks(percent: int):
     return run
 
 
-def _linked(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` found inside the blocks of ``placed (id, family, block, other)``."""
-    return (placed.join(sets, "id").groupBy("family", "block", "other")
-            .applyInArrow(_walk_blocks(percent), "a long, b long"))
+def _linked(placed: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` found inside the blocks of ``placed (family, block, other, id, shingles, sketch)``."""
+    return placed.groupBy("family", "block", "other").applyInArrow(_walk_blocks(percent), "a long, b long")
+
+
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+
+
+def _shingle_counts(batches):
+    """Shingle sets to how many shingles fall on each place."""
+    counts = np.zeros(1 << RARITY_BITS, np.int64)
+    for batch in batches:
+        for shingles in batch.column("shingles"):
+            counts += np.bincount(_places(np.frombuffer(shingles.as_buffer(), np.uint64)), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["place", "number"])
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, so many that any set ``percent`` % alike shares one of them and of its own rarest."""
+    order = np.lexsort((shingles, counts[_places(shingles)]))
+    return shingles[order[: len(shingles) + percent * len(shingles) // -100 + 1]]
+
+
+def _rare_shingles(counts: Broadcast, percent: int):
+    def run(batches):
+        for batch in batches:
+            kept = [rarest(np.frombuffer(s.as_buffer(), np.uint64), counts.value, percent) for s in batch.column("shingles")]
+            ids = np.repeat(batch.column("id").to_numpy(), [len(k) for k in kept])
+            flat = np.concatenate(kept) if kept else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(flat.view(np.int64))], names=["id", "shingle"])
+
+    return run
+
+
+def _divided(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Families of the documents that share a rare shingle; documents that share none have no link and are left out."""
+    members = sets.join(families.select("id"), "id", "left_semi").select("id", "shingles")
+    found = members.select("shingles").mapInArrow(_shingle_counts, "place long, number long").groupBy("place").agg(
+        F.sum("number").alias("number")).toArrow()  # one row per place at most
+    counts = np.zeros(1 << RARITY_BITS, np.int64)
+    counts[found.column("place").to_numpy()] = found.column("number").to_numpy()
+    rare = stored(members.mapInArrow(
+        _rare_shingles(members.sparkSession.sparkContext.broadcast(counts), percent), "id long, shingle long"), "near-rare")
+    hubs = rare.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
+    grouped = smallest_reachable(join_in_slices(rare, hubs, "shingle", "id").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    roots = grouped.select("component").distinct()
+    whole = grouped.select("id", F.col("component").alias("family")).union(roots.select("component", F.col("component").alias("family")))
+    return whole.join(families.select("id", "weight"), "id")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -174,28 +223,37 @@ def _tied_by_id(texts: DataFrame, width: int, percent: int, block_docs: int) ->
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"))
 
 
+def _with_blocks(families: DataFrame, block_docs: int) -> DataFrame:
+    """Add how many ``docs`` each family has and into how many ``blocks`` it must be cut."""
+    sizes = families.groupBy("family").agg(F.count("*").alias("docs"), F.sum("weight").alias("weight"))
+    return families.join(sizes.select("family", "docs", F.greatest(
+        F.ceil(F.col("docs") / block_docs), F.ceil(F.col("weight") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "family")
+
+
 def _family_links(families: DataFrame, sets: DataFrame, percent: int, block_docs: int) -> DataFrame:
     """All links inside families, as edges that connect what is linked."""
-    sizes = families.groupBy("family").agg(F.count("*").alias("docs"), F.sum("weight").alias("weight"))
-    sizes = sizes.withColumn("blocks", F.greatest(F.ceil(F.col("docs") / block_docs),
-                                                  F.ceil(F.col("weight") / BLOCK_SHINGLES)).cast("int"))
-    totals = sizes.agg(F.sum(F.when(F.col("blocks") == 1, F.greatest(
-        F.col("docs") / block_docs, F.col("weight") / BLOCK_SHINGLES))).alias("small"), F.max("blocks").alias("most")).first()
-    placed = stored(families.select("id", "family").join(sizes.select("family", "docs", "blocks"), "family"), "near-placed")
+    placed = stored(_with_blocks(families, block_docs), "near-placed")
+    large = placed.where("blocks > 1")
+    if large.limit(1).count():
+        placed = stored(placed.where("blocks = 1").unionByName(_with_blocks(_divided(large, sets, percent), block_docs)), "near-placed")
+    totals = placed.where("blocks = 1").agg(F.count("*").alias("docs"), F.sum("weight").alias("weight")).first()
     # small families share blocks of a common size
-    bins = max(1, int(4 * (totals["small"] or 0)))
-    small = placed.where("blocks = 1").select(
-        "id", F.lit(-1).cast("long").alias("family"), F.pmod(F.xxhash64("family"), F.lit(bins)).cast("int").alias("block"),
-        F.lit(0).alias("other"))
-    if (totals["most"] or 1) == 1:
-        return stored(_linked(small, sets, percent), "near-links")
-
+    bins = max(1, 4 * max(totals["docs"] // block_docs, (totals["weight"] or 0) // BLOCK_SHINGLES))
+    small = placed.where("blocks = 1").join(sets, "id").select(
+        F.lit(-1).cast("long").alias("family"), F.pmod(F.xxhash64("family"), F.lit(bins)).cast("int").alias("block"),
+        F.lit(0).alias("other"), "id", "shingles", "sketch")
     large = placed.where("blocks > 1").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    pivots = large.where(F.pmod(F.xxhash64("id", F.lit("pivot")), F.col("docs")) < PIVOTS)
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    first = small.union(large.select("id", "family", F.col("own").alias("block"), F.lit(0).alias("other"))).union(
-        pivots.select("id", "family", every.alias("block"), F.lit(0).alias("other")))
-    links = stored(_linked(first, sets, percent), "near-links")
+    if not large.limit(1).count():
+        return stored(_linked(small, percent), "near-links")
+
+    # sets are attached before documents are repeated, so that none is looked up many times
+    held = large.join(sets, "id")
+    pivots = held.where(F.pmod(F.xxhash64("id", F.lit("pivot")), F.col("docs")) < PIVOTS)
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    one = F.lit(0).alias("other")
+    first = small.union(held.select("family", F.col("own").alias("block"), one, "id", "shingles", "sketch")).union(
+        pivots.select("family", every, one, "id", "shingles", "sketch"))
+    links = stored(_linked(first, percent), "near-links")
 
     reached = smallest_reachable(links)
     large = stored(large.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")), "near-large")
@@ -203,9 +261,9 @@ def _family_links(families: DataFrame, sets: DataFrame, percent: int, block_docs
     main = parts.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     apart = large.join(main, "family").where("component <> main").drop("main")
     groups = apart.groupBy("family").agg(F.ceil(F.count("*") / block_docs).cast("int").alias("groups"))
-    apart = apart.join(groups, "family")
-    second = large.join(groups, "family").select(
-        "id", "family", F.col("own").alias("block"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("other")).union(
-        apart.select("id", "family", every.alias("block"),
-                     F.pmod(F.xxhash64("id", F.lit("apart")), F.col("groups")).cast("int").alias("other")))
-    return links.union(stored(_linked(second, sets, percent), "near-links"))
+    other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("other")
+    again = F.pmod(F.xxhash64("id", F.lit("apart")), F.col("groups")).cast("int").alias("other")
+    second = large.join(groups, "family").join(sets, "id").select(
+        "family", F.col("own").alias("block"), other, "id", "shingles", "sketch").union(
+        apart.join(groups, "family").join(sets, "id").select("family", every, again, "id", "shingles", "sketch"))
+    return links.union(stored(_linked(second, percent), "near-links"))

@@ -22,7 +22,7 @@ from tabprep.llm import mixing, sketches
 from tabprep.llm.components import smallest_reachable
 from tabprep.llm.exact_copies import exact_copies
 from tabprep.llm.lattice import lattice_scores, marginal, piece_automaton
-from tabprep.llm.near_copies import near_copies
+from tabprep.llm.near_copies import RARITY_BITS, _divided, near_copies, rarest
 from tabprep.llm.outliers import COUNTS, statistical_outliers, text_counts
 from tabprep.llm.packing import pack_documents, plan_sequences
 from tabprep.llm.personal_data import personal_spans
@@ -299,3 +299,28 @@ def test_token_files_are_cut_across_blocks(spark, tmp_path):
     assert [r["n_tokens"] for r in rows] == lengths + [2]
     assert [r["closed"] for r in rows] == [True] * len(lengths) + [False]
     assert all(b["start"] == a["start"] + a["n_tokens"] + 1 for a, b in zip(rows, rows[1:]))
+
+
+def test_rarest_shingles_of_similar_sets_meet():
+    rng = np.random.default_rng(7)
+    pool = rng.integers(0, 1 << 63, 4000).astype(np.uint64) * np.uint64(2)
+    counts = rng.integers(0, 50, 1 << RARITY_BITS)
+    for size in (1, 2, 7, 40, 333):
+        for _ in range(40):
+            a = rng.choice(pool, size, replace=False)
+            b = np.concatenate((a[: rng.integers(0, size + 1)], rng.choice(pool, rng.integers(1, 9))))
+            if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)):
+                assert len(np.intersect1d(rarest(np.unique(a), counts, 85), rarest(np.unique(b), counts, 85)))
+
+
+def test_pages_of_one_template_are_not_compared(spark):
+    rng = random.Random(12)
+    template = sentence(rng, 300)  # most of every page, but none is 85 % alike
+    texts = [template + " " + " ".join(f"own{i}x{k}" for k in range(80)) for i in range(300)]
+    texts += [texts[5] + " end", texts[5] + " close"]
+    found = {r["id"]: r["component_id"] for r in near_copies(table(spark, texts), width=3, percent=85, block_docs=20).collect()}
+    assert found == {i: i for i in range(300)} | {300: 5, 301: 5}
+    sets = sketches.shingle_sets(pa.array(texts, pa.string()), 3)
+    rows = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "id long, shingles binary")
+    left = _divided(rows.select("id", F.lit(0).alias("family"), F.lit(1).alias("weight")), rows, 85)
+    assert {(r["id"], r["family"]) for r in left.collect()} == {(5, 5), (300, 5), (301, 5)}
