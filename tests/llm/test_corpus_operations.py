@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import distinct_content, distinct_texts
+from corpus_pipeline import distinct_content, distinct_texts, good_quality, mixed_sources, packed_sequences, run
 from tabprep.llm import mixing, sketches
 from tabprep.llm.components import smallest_reachable
 from tabprep.llm.exact_copies import exact_copies
@@ -30,6 +30,7 @@ from tabprep.llm.quality import KEEP_SCORE, fit_quality
 from tabprep.llm.queries import exact_copy_groups
 from tabprep.llm.revisits import canonical_url, resolve_revisits
 from tabprep.llm.token_files import document_lengths
+from tabprep.llm.tokens import text_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, size int"
 ODD = [None, "", "   \n ", "One", "one", "a b", "ß É　x  y", "word " * 3000, "x" * 5000]
@@ -280,7 +281,8 @@ def test_revisits_of_one_busy_page_are_spread_over_a_day(spark):
     full = sorted((t, i) for i, kind, t in rows if kind == "response")
     want = {i: max((f for f in full if f[0] <= t), default=(0, None))[1] for i, kind, t in rows if kind == "revisit"}
     assert {r["record_id"]: r["response_id"] for r in found.collect()} == want
-    assert "date_trunc(minute, fetched_at" in found._jdf.queryExecution().optimizedPlan().toString()
+    # responses and revisits are put in order per page and minute
+    assert re.search(r"windowspecdefinition\(page#\d+, period#\d+", found._jdf.queryExecution().optimizedPlan().toString())
 
 
 def test_only_whole_names_are_tracking_parameters(spark):
@@ -324,3 +326,47 @@ def test_pages_of_one_template_are_not_compared(spark):
     rows = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "id long, shingles binary")
     left = _divided(rows.select("id", F.lit(0).alias("family"), F.lit(1).alias("weight")), rows, 85)
     assert {(r["id"], r["family"]) for r in left.collect()} == {(5, 5), (300, 5), (301, 5)}
+
+
+def test_repeated_archive_records_are_answered_once_each(spark):
+    rows = [(1, "response", 1), (1, "response", 1), (2, "revisit", 5), (2, "revisit", 5), (3, "revisit", 0)]
+    records = spark.createDataFrame(rows, "record_id long, record_type string, t long").select(
+        "record_id", "record_type", F.lit("a.example/").alias("url"), F.timestamp_seconds("t").alias("fetched_at"),
+        F.create_map(F.lit("etag"), F.lit("A")).alias("headers"))
+    found = sorted((r["record_id"], r["response_id"], r["outcome"]) for r in resolve_revisits(records).collect() if r["response_id"])
+    assert found == [(2, 1, "resolved")] * 2 and resolve_revisits(records).count() == 3
+
+
+def test_end_markers_in_a_text_can_be_ordinary_text():
+    encoder = text_encoder(ranks())
+    texts = pa.array(["a <|endoftext|> b", "c", None])
+    ids, starts = encoder.encode(texts, markers=False)
+    assert encoder.size not in ids.tolist() and starts[-1] == len(ids)
+    assert encoder.encode(texts)[0].tolist().count(encoder.size) == 1
+
+
+def test_personal_data_of_a_long_list_keeps_its_places(spark):
+    text = " ".join(f"n{i}@mail.example {i:05d}" for i in range(1500))  # more matches than one run holds
+    found = table(spark, [text]).select(personal_spans(F.col("text")).alias("s")).first()["s"]
+    want = [(m.start(), m.end()) for m in re.finditer(r"n\d+@mail\.example", text)]
+    assert [(s["start"], s["end"]) for s in found] == want
+
+
+def test_stages_of_the_pipeline_run_in_turn(spark, tmp_path):
+    rng = random.Random(11)
+    good = [sentence(rng, rng.randint(20, 90)).capitalize() + "." for _ in range(60)]
+    bad = [" ".join(w + "%%" for w in sentence(rng, 30).split()) for _ in range(25)]
+    texts = good + bad + good[:5] + [None, ""]
+    docs = table(spark, texts)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.where("doc_id < 85").select("doc_id", (F.col("doc_id") < 60).cast("int").alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = good_quality(spark, docs, str(tmp_path))
+    ids = {r["doc_id"] for r in kept.collect()}
+    assert set(range(60)) <= ids and not ids & set(range(60, 85)) and kept.columns == docs.columns
+    mixed = mixed_sources(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns and {r["doc_id"] for r in mixed.collect()} <= set(range(len(texts)))
+    pieces = packed_sequences(spark, docs, str(tmp_path))
+    assert pieces.where("piece = 0").count() == len(texts)
+    found = run(spark, str(tmp_path))
+    left = {r["id"] for r in found.select("id").distinct().collect()}
+    assert left and not left & set(range(60, 85)) and not {0, 85} <= left
