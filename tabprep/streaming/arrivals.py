@@ -15,6 +15,8 @@ import time
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ..operators import forest as rf
 from ..plans import crossval, pooled
@@ -32,7 +34,13 @@ def arrivals(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
 
     ``source_dir`` is a folder of files or one file.
     """
-    reader = spark.readStream.schema(TEST_SCHEMA).option("pathGlobFilter", pattern)
+    return table_stream(spark, TEST_SCHEMA, source_dir, pattern, max_files)
+
+
+def table_stream(spark: SparkSession, schema: StructType, source_dir: str, pattern: str = "*.parquet",
+                 max_files: int | None = None) -> DataFrame:
+    """A folder of Parquet files, or one file, as a stream of rows of ``schema``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # as a pattern that matches only itself, the path may also be a single file
@@ -47,10 +55,12 @@ def run_to_sink(stream: DataFrame, out_dir: str, checkpoint: str,
     With ``stop_after_batches`` the query is stopped early (as a crash or an
     operator would); rerunning with the same checkpoint resumes where it left.
     """
-    query = (
-        stream.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_dir)
-    )
+    return run_available(stream.writeStream.format("parquet").option("path", out_dir), checkpoint, stop_after_batches)
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, stop_after_batches: int | None = None):
+    """Process what is available now, keeping progress in ``checkpoint``; may stop early."""
+    query = writer.outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     if stop_after_batches is None:
         query.awaitTermination()
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabprep.errors import ColumnNotFoundError
 from tabprep.plans import encoding, pooled
-from tabprep.sources.csv_lines import parse_lines
+from tabprep.sources.csv_lines import invalid_lines, parse_lines, valid_passengers
 from tabprep.sources.tables import MANIFEST_LINES_SCHEMA
 from tests.conftest import data_dir
 
@@ -45,14 +45,14 @@ def lines(spark):
 
 
 def test_parse_lines(spark, lines):
-    valid, quarantine = parse_lines(lines)
-    got = {r["PassengerId"]: r for r in valid.collect()}
+    parsed = parse_lines(lines)
+    got = {r["PassengerId"]: r for r in valid_passengers(parsed).collect()}
     assert sorted(got) == [1, 2, 892, 893]
     assert got[1]["line_no"] == 2 and got[1]["Name"] == "Doe, Mr. John" and got[1]["Cabin"] is None
     assert got[2]["Name"] == 'Roe, Mrs. Ann "Annie"' and got[2]["Fare"] == 71.2833
     assert got[892]["split"] == "test" and got[892]["Survived"] is None and got[892]["Age"] is None
     assert got[893]["Embarked"] == "S" and got[893]["Fare"] == 7.0
-    reasons = {r["line_no"]: r["reason"] for r in quarantine.collect()}
+    reasons = {r["line_no"]: r["reason"] for r in invalid_lines(parsed).collect()}
     assert set(reasons) == {7, 8, 9, 10, 11}
     assert reasons[7] == "Age is not a decimal number"
     assert reasons[8] == "Pclass is not an integer"
@@ -62,8 +62,8 @@ def test_parse_lines(spark, lines):
 
 
 def test_parse_is_independent_of_partitioning(spark, lines):
-    a = sorted(parse_lines(lines)[0].collect())
-    b = sorted(parse_lines(lines.repartition(5))[0].collect())
+    a = sorted(valid_passengers(parse_lines(lines)).collect())
+    b = sorted(valid_passengers(parse_lines(lines.repartition(5))).collect())
     assert a == b
 
 
