@@ -86,14 +86,17 @@ class OrdinalEncoderModel(Model, _ColumnsParams, StatefulStage):
     def _set_state(self, state, frames):
         self._vocab = state["vocab"]
 
-    def code(self, column: str, c: Column) -> Column:
+    def code(self, column: str, c: Column, unseen: str = "error") -> Column:
+        """The code of ``c`` in the vocabulary of ``column``; an ``unseen`` value fails the job or gives ``null``."""
         levels = self._vocab[column]
         pairs = []
         for i, v in enumerate(levels):
             pairs += [F.lit(v), F.lit(i)]
         lookup = F.try_element_at(F.create_map(*pairs), c) if pairs else F.lit(None).cast("int")
-        unseen = F.raise_error(F.concat(F.lit(f"value not seen at fit in {column}: "), c.cast("string")))
-        return F.when(c.isNull(), F.lit(None).cast("int")).when(lookup.isNull(), unseen).otherwise(lookup)
+        if unseen == "null":
+            return lookup
+        failure = F.raise_error(F.concat(F.lit(f"value not seen at fit in {column}: "), c.cast("string")))
+        return F.when(c.isNull(), F.lit(None).cast("int")).when(lookup.isNull(), failure).otherwise(lookup)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         ins, outs = self._io()

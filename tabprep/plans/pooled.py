@@ -255,10 +255,11 @@ class _RouterParams(Params):
     oneHotCols = Param(Params._dummy(), "oneHotCols", "one-hot columns", TypeConverters.toListString)
     passthroughCols = Param(Params._dummy(), "passthroughCols", "columns kept as they are",
                             TypeConverters.toListString)
+    unseen = Param(Params._dummy(), "unseen", "'error' or 'null' for ordinal values not seen at fit", TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(keyCols=[], leadCols=[], ordinalCols=[], oneHotCols=[], passthroughCols=[])
+        self._setDefault(keyCols=[], leadCols=[], ordinalCols=[], oneHotCols=[], passthroughCols=[], unseen="error")
 
 
 def slot(position: int) -> str:
@@ -282,8 +283,9 @@ class ColumnRouter(Estimator, _RouterParams, StatefulStage):
     """
 
     def __init__(self, keyCols=None, ordinalCols=None, oneHotCols=None, passthroughCols=None,
-                 leadCols=None):
+                 leadCols=None, unseen="error"):
         super().__init__()
+        self._set(unseen=unseen)
         for name, value in (("keyCols", keyCols), ("leadCols", leadCols), ("ordinalCols", ordinalCols),
                             ("oneHotCols", oneHotCols), ("passthroughCols", passthroughCols)):
             if value is not None:
@@ -329,7 +331,7 @@ class ColumnRouterModel(Model, _RouterParams, StatefulStage):
         cols = [F.col(c) for c in g(self.keyCols)]
         feats = [F.col(c).cast("double") for c in g(self.leadCols)]
         if self._ordinal:
-            feats += [self._ordinal.code(c, F.col(c)) for c in g(self.ordinalCols)]
+            feats += [self._ordinal.code(c, F.col(c), g(self.unseen)) for c in g(self.ordinalCols)]
         if self._onehot:
             for c in g(self.oneHotCols):
                 for lv in self._onehot.levels[c]:
