@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,13 +86,12 @@ def _vector():
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _inverse(rows: pd.Series) -> pd.Series:
-    """Inverse covariance from ``[n, sums, products]``, with the least spread added."""
+    """Inverse covariance from mean values and mean products, with the least spread added."""
     size = len(LEAST_SPREAD)
 
     def one(row):
-        row = np.asarray(row, float)
-        mean = row[1 : 1 + size] / row[0]
-        spread = row[1 + size :].reshape(size, size) / row[0] - np.outer(mean, mean)
+        mean, products = np.asarray(row[:size], float), np.asarray(row[size:], float)
+        spread = products.reshape(size, size) - np.outer(mean, mean)
         return np.linalg.inv(spread + np.diag(np.square(LEAST_SPREAD))).ravel()
 
     return pd.Series([one(row) for row in rows])
@@ -104,51 +103,62 @@ def _distance(size: int):
     return sum(F.col("inverse")[i * size + j] * apart[i] * apart[j] for i in range(size) for j in range(size))
 
 
-def _estimate(rows: DataFrame, size: int) -> DataFrame:
-    sums = [F.sum(F.col("x")[i]) for i in range(size)]
-    products = [F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(size)]
-    moments = rows.groupBy("group").agg(F.array(F.count("*").cast("double"), *sums, *products).alias("m"))
-    return moments.select("group", F.transform(F.slice("m", 2, size), lambda v: v / F.col("m")[0]).alias("mean"),
-                          _inverse("m").alias("inverse"))
+def _blended(rows: DataFrame, values: list[Column], weight: float) -> DataFrame:
+    """``(group, found)``: the ``values`` of each group, drawn towards those of its language.
+
+    A language's values count as much as ``weight`` documents of the group, and
+    those of all documents as much within the language.  Rows whose ``x`` is null do
+    not count; a group of such rows takes its language's values.
+    """
+    levels = stored(rows.rollup("family", "group").agg(F.count("x").alias("n"), F.array(*values).alias("v")), "outlier-levels")
+    drawn = F.zip_with("v", "wider", lambda own, wider: (F.coalesce(own, F.lit(0.0)) * F.col("n") + wider * weight) / (F.col("n") + weight))
+    whole = levels.where("family IS NULL").select(F.col("v").alias("wider"))  # one row
+    families = levels.where("family IS NOT NULL AND group IS NULL").crossJoin(whole).select("family", drawn.alias("wider"))
+    # stored, so that Spark sees the size of a table with a row per group and need not deal out documents by group
+    return stored(levels.where("group IS NOT NULL").join(families, "family").select("group", drawn.alias("found")), "outlier-groups")
 
 
 def statistical_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                         source_col: str = "source", share: float = 0.75, steps: int = 4, least_group: int = 50,
+                         source_col: str = "source", share: float = 0.75, steps: int = 4, weight: float = 50.0,
                          cut: float = 72.0) -> DataFrame:
     """Count each text's statistics and reject those far from their group's.
 
-    A group is a language and a source; null is a value of its own.  Groups with
-    fewer than ``least_group`` documents with a word share one estimate.  Starting
-    from medians, ``steps`` concentration steps keep the nearest ``share`` of each
-    group.  Distances are scaled to the median that normal data would have, and a
-    document is typical if its own is at most ``cut``.  Returns ``(id, n_words,
-    word_chars, n_symbols, n_dup_lines, n_repeat_words, distance, typical)``, one
-    row per input row.  Texts without words (null, empty, blank) have no distance
-    and are not typical.
+    A group is a language and a source; null is a value of its own.  Estimates of
+    a group are blended with those of its language, which count like ``weight``
+    documents, so small groups lean on their language and large ones on
+    themselves.  Starting from medians, ``steps`` concentration steps keep about the
+    nearest ``share`` of each group.  Distances are scaled to the median that
+    normal data would have, and a document is typical if its own is at most
+    ``cut``.  Returns ``(id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, distance, typical)``, one row per input row.  Texts without
+    words (null, empty, blank) have no distance and are not typical.
     """
     size = len(LEAST_SPREAD)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"),
                        F.col(source_col).cast("string").alias("source"), F.col(text_col).cast("string").alias("text"))
     schema = "id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)
-    own = F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source")
-    counted = stored(rows.mapInArrow(_count, schema).select("id", *COUNTS, own.alias("own"), _vector().alias("x")), "outlier-counts")
-    # tables with a row per group are stored, so that Spark sees their size and need not deal out documents by group
-    large = stored(counted.where("n_words > 0").groupBy("own").agg(F.count("*").alias("n")).where(F.col("n") >= least_group), "outlier-sizes")
-    grouped = counted.join(large.select("own", F.col("own").alias("group")), "own", "left").withColumn(
-        "group", F.coalesce("group", F.lit(0).cast("long")))
-    table = stored(grouped.select("id", *COUNTS, "x", "group"), "outlier-groups")
-    spoken = table.where("n_words > 0").select("group", "x")
-
-    centre = spoken.groupBy("group").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size)]).alias("mean"))
+    family = F.xxhash64(F.col("lang").isNull(), "lang")
+    group = F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source")
+    table = stored(rows.mapInArrow(_count, schema).select("id", *COUNTS, family.alias("family"), group.alias("group"), _vector().alias("x")),
+                   "outlier-counts")
+    spoken = table.where("n_words > 0").select("family", "group", "x")
+    parts = [F.col("x")[i] for i in range(size)]
+    products = [a * b for a in parts for b in parts]
+
+    def measured(fits: DataFrame) -> DataFrame:
+        return spoken.join(fits, "group").select("family", "group", "x", _distance(size).alias("distance"))
+
     plain = [1 / LEAST_SPREAD[i] ** 2 if i == j else 0.0 for i in range(size) for j in range(size)]
-    fitted = stored(centre.withColumn("inverse", F.array(*map(F.lit, plain))), "outlier-fits")
+    medians = _blended(spoken, [F.percentile_approx(part, 0.5, 1000) for part in parts], weight)
+    fits = medians.select("group", F.col("found").alias("mean"), F.array(*map(F.lit, plain)).alias("inverse"))
     for _ in range(steps):
-        measured = spoken.join(fitted, "group").select("group", "x", _distance(size).alias("distance"))
-        nearest = stored(measured.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("most")), "outlier-cuts")
-        fitted = stored(_estimate(measured.join(nearest, "group").where("distance <= most"), size), "outlier-fits")
-    measured = spoken.join(fitted, "group").select("group", _distance(size).alias("distance"))
-    scale = measured.groupBy("group").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(0.05)).alias("scale"))
-    final = stored(fitted.join(scale, "group"), "outlier-scales")
+        near = _blended(measured(fits), [F.percentile_approx("distance", share, 1000)], weight)
+        kept = measured(fits).join(near, "group").withColumn("x", F.when(F.col("distance") <= F.col("found")[0], F.col("x")))
+        moments = _blended(kept, [F.avg(v) for v in parts + products], weight)
+        fits = stored(moments.select("group", F.slice("found", 1, size).alias("mean"), _inverse("found").alias("inverse")), "outlier-fits")
+    middle = _blended(measured(fits), [F.percentile_approx("distance", 0.5, 1000)], weight)
+    scale = F.greatest(F.col("found")[0] / MEDIAN_DISTANCE, F.lit(0.05))
+    final = stored(fits.join(middle, "group").select("group", "mean", "inverse", scale.alias("scale")), "outlier-scales")
     distance = F.when(F.col("n_words") > 0, _distance(size) / F.col("scale"))
     return table.join(final, "group", "left").select("id", *COUNTS, distance.alias("distance")).withColumn(
         "typical", F.coalesce(F.col("distance") <= cut, F.lit(False)))

@@ -8,29 +8,42 @@ of a document that began in an earlier block to the one where it ends.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import shuffle_width, stored
 
 BLOCK_TOKENS = 1 << 20
 
 
+def _open(path: str):
+    """Open a file, on any store that Arrow knows, so that parts of it can be read."""
+    scheme, host, place = re.fullmatch(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(//[^/]*)?(/.*)", path).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem().open_input_file(place)
+    # Arrow has one name for the S3 schemes of Hadoop
+    store, base = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{host or '//'}/")
+    return store.open_input_file(base.rstrip("/") + place)
+
+
 def _ends(end_id: int, dtype: str, block_tokens: int):
-    """File contents to ``(path, block, size, ends)``: the places of end ids in each block."""
+    """Rows of ``(path, block)`` to ``(path, block, size, ends)``: the places of end ids in each block."""
+    width = np.dtype(dtype).itemsize
 
     def run(batches):
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                ids = np.frombuffer(content.as_buffer(), dtype=np.dtype(dtype))
-                starts = range(0, len(ids), block_tokens)
-                blocks = [ids[a : a + block_tokens] for a in starts]
+            for path, block in zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()):
+                with _open(path) as file:
+                    content = file.read_at(block_tokens * width, block * block_tokens * width)
+                ids = np.frombuffer(content, np.dtype(dtype))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([path] * len(blocks), pa.string()), pa.array(range(len(blocks)), pa.int64()),
-                     pa.array([len(b) for b in blocks], pa.int64()),
-                     pa.array([np.flatnonzero(b == end_id) for b in blocks], pa.list_(pa.int64()))],
+                    [pa.array([path]), pa.array([block], pa.int64()), pa.array([len(ids)], pa.int64()),
+                     pa.array([np.flatnonzero(ids == end_id)], pa.list_(pa.int64()))],
                     names=["path", "block", "size", "ends"])
 
     return run
@@ -43,10 +56,15 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, dtype: str = "
     in its file from 0, its first token's place, and its length without the end
     id.  An end id right after another closes an empty document.  Tokens after
     the last end id are a document that is not ``closed``.  Empty files have no
-    documents.  A file is read by one task, so files should stay below 2 GB.
+    documents.  Every block is read on its own, so files may have any size; they
+    must lie on a store that Arrow opens (shared folders, HDFS, S3, GCS or ABFS).
     """
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
-    blocks = stored(files.mapInArrow(_ends(end_id, dtype, block_tokens), "path string, block long, size long, ends array<long>"), "token-blocks")
+    size = block_tokens * np.dtype(dtype).itemsize
+    # without the column of contents Spark only lists the files
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
+    ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block"))
+    dealt = ranges.repartition(shuffle_width(spark), "path", "block")
+    blocks = stored(dealt.mapInArrow(_ends(end_id, dtype, block_tokens), "path string, block long, size long, ends array<long>"), "token-blocks")
     order = Window.partitionBy("path").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     # prefix scan over one summary per block: tokens and documents before it, and where the open document began

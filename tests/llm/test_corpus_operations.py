@@ -223,6 +223,14 @@ def test_outliers_are_found_in_their_own_group(spark):
     assert not found[120] and not found[121] and sum(found.values()) >= 115
 
 
+def test_documents_of_tiny_groups_are_judged_by_their_language(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng, rng.randint(30, 60)) for _ in range(150)] + [" ".join(["$$$", "|||"] * 20)] * 2
+    docs = table(spark, texts).withColumn("lang", F.lit("en")).withColumn("source", F.col("doc_id").cast("string"))
+    found = {r["id"]: r["typical"] for r in statistical_outliers(docs).collect()}
+    assert len(found) == 152 and not found[150] and not found[151] and sum(found.values()) >= 145
+
+
 def test_water_filling_respects_caps_and_total(spark):
     sizes = spark.createDataFrame([("a", 100, 5.0), ("b", 1000, 2.0), ("c", 900, 1.0), (None, 0, 4.0)], "source string, source_size long, weight double")
     found = {r["source"]: r["target"] for r in mixing.water_fill(sizes, 3.0).collect()}
