@@ -22,19 +22,19 @@ TRAIN = "exports/a/train.csv"
 TEST = "exports/a/test.csv"
 LINES = [
     (TRAIN, 1, "﻿PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\r"),
-    (TRAIN, 2, '1,0,3,"Doe, Mr. John",male,22.0,1,0,A/5 21171,7.25,,S\r'),
-    (TRAIN, 3, '"2","1","1","Roe, Mrs. Ann ""Annie""","female","38.0","1","0","PC 17599","71.2833","C85","C"\r'),
+    (TRAIN, 2, '1,0,3,"Doe, Mr. John",male,22.0,1,0,T/9 10001,6.75,,S\r'),
+    (TRAIN, 3, '"2","1","1","Roe, Mrs. Ann ""Annie""","female","38.0","1","0","XY 20002","61.25","Z11","C"\r'),
     (TRAIN, 4, "\r"),
     (TRAIN, 5, "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\r"),
-    (TRAIN, 6, '1,0,3,"Doe, Mr. John",male,22.0,1,0,A/5 21171,7.25,,S\r'),
-    (TRAIN, 7, '3,1,3,"Poe, Miss. Kim",female,about 30,0,0,STON/O2. 3101282,7.925,,S\r'),
-    (TRAIN, 8, '4,1,first,"Lee, Mr. Bo",male,35.0,1,0,113803,53.1,C123,S\r'),
-    (TRAIN, 9, ',1,1,"Kay, Mr. Al",male,35.0,1,0,113803,53.1,C123,S\r'),
-    (TRAIN, 10, '5,0,3,"Unbalanced, Mr. X,male,35.0,0,0,373450,8.05,,S\r'),
+    (TRAIN, 6, '1,0,3,"Doe, Mr. John",male,22.0,1,0,T/9 10001,6.75,,S\r'),
+    (TRAIN, 7, '3,1,3,"Poe, Miss. Kim",female,about 30,0,0,ABC/D. 3000003,8.5,,S\r'),
+    (TRAIN, 8, '4,1,first,"Lee, Mr. Bo",male,35.0,1,0,400004,44.5,Z222,S\r'),
+    (TRAIN, 9, ',1,1,"Kay, Mr. Al",male,35.0,1,0,400004,44.5,Z222,S\r'),
+    (TRAIN, 10, '5,0,3,"Unbalanced, Mr. X,male,35.0,0,0,500005,9.5,,S\r'),
     (TRAIN, 11, "6,0,3,Short,male\r"),
     (TEST, 1, "Name,PassengerId,Pclass,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"),
-    (TEST, 2, '"Zed, Mr. Q",892,3,male,NA,0,0,330911,NA,NA,Q'),
-    (TEST, 3, '"Yu, Mrs. R",893,3,female,47.0,1,0,363272,7.0,NA,S'),
+    (TEST, 2, '"Zed, Mr. Q",892,3,male,NA,0,0,600006,NA,NA,Q'),
+    (TEST, 3, '"Yu, Mrs. R",893,3,female,47.0,1,0,700007,7.0,NA,S'),
 ]
 
 
@@ -49,7 +49,7 @@ def test_parse_lines(spark, lines):
     got = {r["PassengerId"]: r for r in valid_passengers(parsed).collect()}
     assert sorted(got) == [1, 2, 892, 893]
     assert got[1]["line_no"] == 2 and got[1]["Name"] == "Doe, Mr. John" and got[1]["Cabin"] is None
-    assert got[2]["Name"] == 'Roe, Mrs. Ann "Annie"' and got[2]["Fare"] == 71.2833
+    assert got[2]["Name"] == 'Roe, Mrs. Ann "Annie"' and got[2]["Fare"] == 61.25
     assert got[892]["split"] == "test" and got[892]["Survived"] is None and got[892]["Age"] is None
     assert got[893]["Embarked"] == "S" and got[893]["Fare"] == 7.0
     reasons = {r["line_no"]: r["reason"] for r in invalid_lines(parsed).collect()}
@@ -97,11 +97,14 @@ def test_encoding_chain_round_trip(spark):
 
 def test_test_rows_do_not_move_train_values(spark):
     _, features, _, _ = pooled.pooled_features(spark, data_dir("sf0.001"))
-    train = features.where("split = 'train'")
-    chain = pooled.encoding_chain().fit(train)
-    whole = {r["PassengerId"]: r["f1"] for r in chain.transform(train).collect()}
-    part = {r["PassengerId"]: r["f1"] for r in chain.transform(train.limit(50)).collect()}
-    assert all(whole[k] == v for k, v in part.items())
+    tested = F.col("split") == "test"
+    changed = features.withColumns({"SurvivalRate": F.when(tested, 9.0).otherwise(F.col("SurvivalRate")),
+                                    "Sex": F.when(tested, "male").otherwise(F.col("Sex"))})
+
+    def train_rows(table):
+        return sorted(pooled.encode_features(table)[0].where("split = 'train'").collect(), key=lambda r: r["PassengerId"])
+
+    assert train_rows(changed) == train_rows(features)
 
 
 def test_csv_round_trip(spark):
