@@ -112,3 +112,21 @@ def test_scoring_stream_restart_matches_submission(spark, run, tmp_path):
     got = sorted((r["PassengerId"], r["Survived"]) for r in spark.read.parquet(out).collect())
     want = sorted((r["PassengerId"], r["Survived"]) for r in crossval.submission(run).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("block_rows", [100_000, 40])
+def test_equal_rows_are_stored_once_and_blocks_add_up(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", block_rows)
+    rows = spark.range(12_000).select(
+        (F.col("id") % 2).cast("double").alias("a"), (F.col("id") % 50).cast("double").alias("b"), (F.col("id") % 50 < 35).cast("int").alias("y"))
+    ready = forest.assemble(rows, ["a", "b"])
+    bins = forest.Bins.fit(ready, 2)
+    blocks = forest._blocks(ready, "y", bins, [F.lit(True)]).collect()
+    assert len(bins.edges[0]) == 1 and 25 <= len(bins.edges[1]) < forest.MAX_BINS
+    assert sum(len(r["codes"]) for r in blocks) <= 2 * 50 and (len(blocks) > 1) == (block_rows == 40)
+    grown = forest.grow(ready, "y", 2, [F.lit(True), F.col("y") == 1], {"numTrees": 30})
+    assert [f.trees for f in grown] == [30, 30] and grown[1].depth == 0
+    scored = forest.probabilities(ready, grown)
+    assert scored.count() == 12_000
+    low, high = (scored.where(F.col("y") == y).agg(F.avg(F.get("p", F.lit(0)))).first()[0] for y in (0, 1))
+    assert high - low > 0.3 and scored.agg(F.min(F.get("p", F.lit(1)))).first()[0] == 1
