@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,25 @@ def test_equal_rows_are_stored_once_and_blocks_add_up(spark, monkeypatch, block_
     assert scored.count() == 12_000
     low, high = (scored.where(F.col("y") == y).agg(F.avg(F.get("p", F.lit(0)))).first()[0] for y in (0, 1))
     assert high - low > 0.3 and scored.agg(F.min(F.get("p", F.lit(1)))).first()[0] == 1
+
+
+def test_classes_are_counted_per_node_and_choice():
+    random, widths = np.random.default_rng(3), np.array([2, 30, 2, 25, 3, 2, 2, 2, 2])
+    codes = (random.random((3_000, len(widths))) * widths).astype(np.uint8)
+    rows = forest._Rows(codes, random.integers(0, 40, (3_000, 2)))
+    tree = forest._Tree([7], 3)
+    sample = forest._Sample(tree, rows, 0)
+    drawn = sum(rows.draw([n]) for n in range(200)) / 200
+    assert abs(drawn / rows.counts - 1).mean() < 0.03
+    node = np.zeros(len(rows.counts), int)
+    for level in range(3):
+        counts = sample.class_counts(tree, level, widths)
+        chosen, offsets, size = tree.choices(level, widths)
+        want = np.zeros((size, 2))
+        for at, features, places in zip(tree.open(level), chosen, offsets):
+            for feature, place in zip(features, places):
+                here = node == at
+                np.add.at(want, (place + rows.columns[feature][here], rows.columns[-1][here]), sample.times[here])
+        assert (counts == want).all()
+        tree.split(level, widths, counts, 6)
+        node = 2 * node + 1 + (rows.columns[tree.feature[node], np.arange(len(node))] > tree.cut[node])
