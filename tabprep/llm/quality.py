@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ranking import order_statistics, range_sizes, sorted_ranges
 from .storage import stored
 from .words import by_slices, byte_classes, split_words
 
@@ -74,28 +75,28 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", max_labelled: int = 20_000, pairs_each: int = 4, seed: int = 5) -> QualityModel:
+                label_col: str = "quality", pairs_each: int = 4, seed: int = 5) -> QualityModel:
     """Learn from documents labelled 1 (good) or 0 (bad).
 
-    At most ``max_labelled`` labelled documents, chosen by a seeded hash of the
-    id, are used; each of them meets ``pairs_each`` documents of the other
-    label.  Rows without a label or an id are left out; an id that labels repeat
+    Every labelled document is used, and each of the more frequent label meets
+    ``pairs_each`` documents of the other label.  Rows without a label or an id are left out; an id that labels repeat
     counts as good if any of them says so, and every row that repeats a document
     is learned from.  With one label only, or
     none, every text scores alike: just good enough.
     """
     named = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("good")).where(
         "id is not null and good in (0, 1)").groupBy("id").agg(F.max("good").alias("good"))
-    chosen = named.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_labelled)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    # the sample is bounded, so it may be sent to every task
-    sample = stored(rows.join(F.broadcast(chosen), "id").select("id", "good", _features("text").alias("x")), "quality-sample")
-    sizes = {r["good"]: r["count"] for r in sample.groupBy("good").count().collect()}
+    known = stored(rows.join(named, "id").select("id", "good", _features("text").alias("x")), "quality-labelled")
+    sizes = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return QualityModel((0.0,) * FEATURES, 0.0)
 
-    order = Window.partitionBy("good").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id")
-    placed = sample.withColumn("place", F.row_number().over(order) - 1)
+    # places in a random order of each label, counted on from one range of it to the next
+    ranged = sorted_ranges(known.withColumn("_order", F.xxhash64(F.lit(seed + 1), "id")), ["good", "_order", "id"])
+    within = F.row_number().over(Window.partitionBy("good", "_part").orderBy("_order", "id"))
+    placed = ranged.join(F.broadcast(range_sizes(ranged, ["good"], F.count("*"))), ["good", "_part"]).withColumn(
+        "place", F.col("_before") + within - 1)
     good, bad = placed.where("good = 1"), placed.where("good = 0")
     turns = F.explode(F.sequence(F.lit(0), F.lit(pairs_each - 1))).alias("turn")
     many, few = (good, bad) if sizes[1] >= sizes[0] else (bad, good)
@@ -108,11 +109,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     # half of the differences are turned round, so that both outcomes occur
     won = (F.col("turn") % 2 == 0).cast("int")
     faced = F.when(won == 1, ahead).otherwise(F.transform(ahead, lambda v: -v))
-    table = stored(pairs.select(array_to_vector(faced).alias("features"), won.cast("double").alias("label")).coalesce(4), "quality-pairs")
+    table = stored(pairs.select(array_to_vector(faced).alias("features"), won.cast("double").alias("label")), "quality-pairs")
     model = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-4, maxIter=60).fit(table)
     weights = model.coefficients.toArray()
 
-    strengths = np.sort(np.array([r["x"] for r in sample.select("x").collect()]) @ weights)
-    at = round(len(strengths) * sizes[0] / (sizes[0] + sizes[1]))
-    threshold = strengths[max(at - 1, 0) : at + 1].mean()
+    terms = F.zip_with("x", F.lit([float(w) for w in weights]), lambda value, weight: value * weight)
+    strengths = known.select(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("strength"))
+    around = F.array(*[F.lit(rank) for rank in sorted({max(sizes[0] - 1, 0), sizes[0]})])
+    threshold = order_statistics(strengths, [], {"strength": lambda total: around}).agg(F.avg("value")).first()[0]
     return QualityModel(tuple(float(w) for w in weights), float(threshold))

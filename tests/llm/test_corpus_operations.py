@@ -26,6 +26,7 @@ from tabprep.llm.near_copies import RARITY_BITS, _divided, near_copies, rarest
 from tabprep.llm.outliers import COUNTS, statistical_outliers, text_counts
 from tabprep.llm.packing import pack_documents, plan_sequences
 from tabprep.llm.personal_data import personal_spans
+from tabprep.llm import quality
 from tabprep.llm.quality import KEEP_SCORE, fit_quality
 from tabprep.llm.queries import exact_copy_groups
 from tabprep.llm.revisits import canonical_url, resolve_revisits
@@ -378,3 +379,19 @@ def test_stages_of_the_pipeline_run_in_turn(spark, tmp_path):
     found = run(spark, str(tmp_path))
     left = {r["id"] for r in found.select("id").distinct().collect()}
     assert left and not left & set(range(60, 85)) and not {0, 85} <= left
+
+
+def test_quality_is_learned_from_every_labelled_document(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, job, store=quality.stored):
+        tables[job] = store(df, job)
+        return tables[job]
+
+    monkeypatch.setattr(quality, "stored", kept)
+    # short texts made up for the test
+    docs = spark.range(20_500).selectExpr("id doc_id", "if(id % 2 = 0, 'A calm, plain sentence.', '$$ ## || $$') text")
+    model = fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2 = 0) quality"))
+    assert tables["quality-labelled"].count() == 20_500
+    low, high = (docs.where(f"doc_id = {i}").select(model.score(F.col("text"))).first()[0] for i in (1, 0))
+    assert low < KEEP_SCORE < high
