@@ -80,3 +80,8 @@ def test_command_matches_sql(spark, duck, job, sql):
     rows = duck.execute(sql).fetchall()
     assert df.columns == [d[0] for d in duck.description]
     assert_same_rows(df, rows)
+
+
+def test_engineered_rows_are_not_shuffled_after_they_become_long(spark):
+    plan = pooled.engineer_features(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and "Join" not in plan
