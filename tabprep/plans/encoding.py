@@ -17,7 +17,7 @@ from ..operators.encode import (
 )
 from ..operators.folds import stratified_folds as assign_folds
 from ..operators.stages import ExpressionStage
-from ..session import run_dir
+from ..session import materialize, run_dir
 from ..sources.tables import read_passengers, read_test, read_train
 from . import pooled
 from .derived import BOTH, DECK_SQL, SURNAME_SQL
@@ -263,7 +263,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_fit_transform(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit encoding + scaling on train rows, save and reload the chain, apply it to test rows."""
-    _, features, _, _ = pooled.pooled_features(spark, data_dir)
+    features = materialize(pooled.pooled_features(spark, data_dir)[1])  # read by every stage
     chain = pooled.encoding_chain().fit(features.where(F.col("split") == "train"))
     path = path or run_dir(spark, "encoding_chain")
     chain.write().overwrite().save(path)
