@@ -273,3 +273,13 @@ def test_missing_token_is_null_in_numeric_csv_columns(spark, tmp_path):
     schema = "id long, Age double, Name string"
     got = sinks.read_passenger_csv(spark, str(tmp_path / "a.csv"), spark.createDataFrame([], schema).schema)
     assert [tuple(r) for r in got.collect()] == [(7, None, "Quill, Zed"), (8, 2.5, None)]
+
+
+def test_few_statistics_are_sent_to_the_rows(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id int, k string")
+    table = spark.createDataFrame([("a", 0.5)], "k string, v double")
+    for count in (1, relational.SMALL_ROWS + 1, None):
+        joined = relational.attach(rows, table, ["k"], count)
+        assert {r["id"]: r["v"] for r in joined.collect()} == {1: 0.5, 2: None, 3: None}
+        hinted = "broadcast" in joined._jdf.queryExecution().logical().toString().lower()
+        assert hinted == (count == 1)
