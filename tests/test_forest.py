@@ -153,3 +153,22 @@ def test_classes_are_counted_per_node_and_choice():
         assert (counts == want).all()
         tree.split(level, widths, counts, 6)
         node = 2 * node + 1 + (rows.columns[tree.feature[node], np.arange(len(node))] > tree.cut[node])
+
+
+def test_only_the_smaller_of_two_siblings_is_counted(monkeypatch):
+    random, widths = np.random.default_rng(5), np.array([2, 9, 2, 14, 3, 2])
+    codes, counted, count = (random.random((4_000, len(widths))) * widths).astype(np.uint8), [], forest._Rows.class_counts
+
+    def recorded(self, nodes, *rest):
+        counted.append(sum(map(len, nodes)))
+        return count(self, nodes, *rest)
+
+    monkeypatch.setattr(forest._Rows, "class_counts", recorded)
+    tree, rows = forest._Tree([7], 4), forest._Rows(codes, random.integers(0, 9, (4_000, 2)))
+    sample = forest._Sample(tree, rows, 0)
+    for level in range(4):
+        counts = sample.class_counts(tree, level, widths)
+        assert (counts == forest._Sample(tree, rows, 0).class_counts(tree, level, widths)).all()
+        tree.split(level, widths, counts, 6)
+    grown, anew = counted[::2], counted[1::2]
+    assert len(grown) == 4 and all(2 * few <= every for few, every in zip(grown[1:], anew[1:]))
