@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ranking import order_statistics, range_sizes, sorted_ranges
+from .id_filter import rows_that_may_be_in
 from .storage import stored
 from .words import by_slices, byte_classes, split_words
 
@@ -87,7 +88,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     named = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("good")).where(
         "id is not null and good in (0, 1)").groupBy("id").agg(F.max("good").alias("good"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    known = stored(rows.join(named, "id").select("id", "good", _features("text").alias("x")), "quality-labelled")
+    # texts stay where they are: only features of documents that may be labelled meet the labels
+    measured = rows_that_may_be_in(rows, named, "id").select("id", _features("text").alias("x"))
+    known = stored(measured.join(named, "id").select("id", "good", "x"), "quality-labelled")
     sizes = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return QualityModel((0.0,) * FEATURES, 0.0)

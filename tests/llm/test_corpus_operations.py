@@ -395,3 +395,16 @@ def test_quality_is_learned_from_every_labelled_document(spark, monkeypatch):
     assert tables["quality-labelled"].count() == 20_500
     low, high = (docs.where(f"doc_id = {i}").select(model.score(F.col("text"))).first()[0] for i in (1, 0))
     assert low < KEEP_SCORE < high
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_labels_meet_features_and_not_texts(spark, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(quality, "stored", lambda df, job, store=quality.stored: plans.update({job: plan_of(df)}) or store(df, job))
+    docs = spark.range(3_000).selectExpr("id doc_id", "concat('text ', id % 2900) text")
+    fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2) quality"))
+    measured = plans["quality-labelled"]
+    assert measured.index("Join") < measured.index("ArrowEvalPython")  # the join is above the features
