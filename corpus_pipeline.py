@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.exact_copies import exact_copies
+from tabprep.llm.id_filter import parted_by_ids
 from tabprep.llm.mixing import take_mix
 from tabprep.llm.near_copies import near_copies
 from tabprep.llm.packing import pack_documents
@@ -32,8 +33,10 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of ``rows`` whose number is not in ``dropped (id)``."""
-    return rows.join(dropped.select(F.col("id").alias("_row")), "_row", "left_anti").drop("_row")
+    """The documents of ``rows`` whose number is not in ``dropped (id)``; most of them are never moved."""
+    ids = stored(dropped.select(F.col("id").alias("_row")), "pipeline-dropped")
+    doubtful, kept = parted_by_ids(rows, ids, "_row")
+    return kept.unionByName(doubtful.join(ids, "_row", "left_anti")).drop("_row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

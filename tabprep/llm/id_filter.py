@@ -39,12 +39,18 @@ def marked(bitmap: Broadcast, places: np.ndarray) -> np.ndarray:
     return (bitmap.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
 
 
-def rows_that_may_be_in(docs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows of ``docs`` whose ``column`` is among ``ids``, and a few others."""
+def parted_by_ids(docs: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``column`` may be among ``ids``, and those whose ``column`` surely is not."""
     bitmap = id_bitmap(ids, column)
 
     @F.pandas_udf("boolean")
     def passes(places: pd.Series) -> pd.Series:
         return pd.Series(marked(bitmap, places.to_numpy(np.int64)))
 
-    return docs.where(passes(filter_place(column)))
+    found = passes(filter_place(column))
+    return docs.where(found), docs.where(~found)
+
+
+def rows_that_may_be_in(docs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows of ``docs`` whose ``column`` is among ``ids``, and a few others."""
+    return parted_by_ids(docs, ids, column)[0]

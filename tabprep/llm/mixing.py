@@ -8,7 +8,7 @@ whole repetitions of all its documents and one more copy of a seeded part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
@@ -59,9 +59,26 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     before a cut get the extra copy, so a source misses its target by at most
     about half a document.  Rows with equal ids and source are taken alike.
     """
-    spot = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(SLOTS * SLOT_WIDTH))
+    sizes, known = _filled(docs, id_col, text_col, source_col, max_epochs, seed, weights)
+    return sizes.join(known, F.col("source").eqNullSafe(F.col("of"))).select(
+        "id", "source", "size", "source_size", "target", _copies(F.col("spot"), F.col("whole"), F.col("cut")).alias("copies"))
+
+
+def _spot(id_col: str, seed: int) -> Column:
+    """A document's place in the order in which its source gives extra copies."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(SLOTS * SLOT_WIDTH))
+
+
+def _copies(spot: Column, whole: Column, cut: Column) -> Column:
+    """Whole repetitions of the source, and one more copy of documents before its cut."""
+    return whole + (spot < F.coalesce(cut, F.lit(0))).cast("long")
+
+
+def _filled(docs: DataFrame, id_col: str, text_col: str, source_col: str, max_epochs: float, seed: int,
+            weights: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``(id, source, spot, size)`` of every document, and per source ``of`` its target, repetitions and cut."""
     sizes = stored(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), spot.alias("spot"),
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), _spot(id_col, seed).alias("spot"),
         F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
@@ -78,9 +95,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     # one row per source, stored so that Spark sees its size and need not deal out documents by source
     known = stored(targets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source").withColumnRenamed(
         "source", "of"), "mix-plan")
-    extra = (F.col("spot") < F.coalesce("cut", F.lit(0))).cast("long")
-    return sizes.join(known, F.col("source").eqNullSafe(F.col("of"))).select(
-        "id", "source", "size", "source_size", "target", (F.col("whole") + extra).alias("copies"))
+    return sizes, known
 
 
 def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -108,11 +123,14 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         F.min_by("cut", F.struct(F.abs(F.col("total") - F.col("part")), "cut")).alias("cut")).withColumnRenamed("source", "cut_source")
 
 
-def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mixed corpus itself: the rows of ``docs``, each as often as :func:`plan_mix` takes it."""
-    plan = plan_mix(docs, id_col, text_col, source_col, **options).where("copies > 0").select(
-        F.col("id").alias("_taken_id"), F.col("source").alias("_taken_source"), "copies").distinct()
-    same = F.col(id_col).eqNullSafe(F.col("_taken_id")) & F.col(source_col).eqNullSafe(F.col("_taken_source"))
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             max_epochs: float = 3.0, seed: int = 11, weights: DataFrame | None = None) -> DataFrame:
+    """The mixed corpus itself: the rows of ``docs``, each as often as :func:`plan_mix` takes it.
+
+    A document's id and its source's cut tell how often, so texts stay where they are.
+    """
+    known = _filled(docs, id_col, text_col, source_col, max_epochs, seed, weights)[1].select(F.struct("of", "whole", "cut").alias("_plan"))
+    copies = _copies(_spot(id_col, seed), F.col("_plan.whole"), F.col("_plan.cut"))
     names = [F.col(f"`{c}`") for c in docs.columns]
-    plan = plan.withColumnRenamed("copies", "_taken_copies")
-    return docs.join(plan, same).select(*names, F.explode(F.sequence(F.lit(1).cast("long"), "_taken_copies")).alias("_nth")).drop("_nth")
+    taken = docs.join(known, F.col(source_col).eqNullSafe(F.col("_plan.of"))).withColumn("_copies", copies).where("_copies > 0")
+    return taken.select(*names, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_nth")).drop("_nth")

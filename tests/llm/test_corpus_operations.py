@@ -408,3 +408,13 @@ def test_labels_meet_features_and_not_texts(spark, monkeypatch):
     fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2) quality"))
     measured = plans["quality-labelled"]
     assert measured.index("Join") < measured.index("ArrowEvalPython")  # the join is above the features
+
+
+def test_texts_stay_where_they_are(spark, tmp_path):
+    docs = spark.range(3_000).selectExpr("id doc_id", "concat('text ', id % 2900) text", "string(id % 3) source")
+    left = distinct_texts(spark, docs, str(tmp_path))
+    assert plan_of(left).startswith("Union") and left.count() == 2_900  # only doubtful rows meet the dropped ones
+    mixed = mixed_sources(spark, docs, str(tmp_path))
+    assert plan_of(mixed).count("Join") == 1 and plan_of(mixed).count("<=>") == 1  # with one row per source
+    want = {r["id"]: r["copies"] for r in mixing.plan_mix(docs).where("copies > 0").collect()}
+    assert {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == want
