@@ -172,3 +172,30 @@ def test_only_the_smaller_of_two_siblings_is_counted(monkeypatch):
         tree.split(level, widths, counts, 6)
     grown, anew = counted[::2], counted[1::2]
     assert len(grown) == 4 and all(2 * few <= every for few, every in zip(grown[1:], anew[1:]))
+
+
+@pytest.mark.parametrize("depth", [1, 3, 7, 8])
+def test_rows_reach_their_leaf_without_a_walk_through_each_node(monkeypatch, depth):
+    random, widths = np.random.default_rng(depth), np.array([2, 32, 3, 2, 14, 2])
+    codes = (random.random((2_000, len(widths))) * widths).astype(np.uint8)
+    trees = [forest._Tree([n], depth) for n in range(60)]
+    for tree in trees[1:]:  # the first is a leaf alone
+        for node in range(2**depth - 1):
+            if tree.feature[node] == forest.LEAF and random.random() < 0.8:
+                tree.feature[node] = random.integers(len(widths))
+                tree.cut[node] = random.integers(widths[tree.feature[node]] - 1)
+                tree.feature[2 * node + 1 : 2 * node + 3] = forest.LEAF
+        tree.share[:] = random.random(len(tree.share))
+    trees[0].share[0] = 0.7
+    grown = forest.Forest(forest.Bins(()), *(np.stack([getattr(tree, name) for tree in trees]) for name in forest._TREE_ARRAYS))
+    want, rows = np.zeros(len(codes)), np.arange(len(codes))
+    for tree in trees:
+        node = np.zeros(len(codes), int)
+        for _ in range(depth):
+            feature = tree.feature[node]
+            node = np.where(feature < 0, node, 2 * node + 1 + (codes[rows, feature] > tree.cut[node]))
+        want += tree.share[node]
+    looked_up, look_up = [], forest._at
+    monkeypatch.setattr(forest, "_at", lambda values, places: looked_up.append(places.size) or look_up(values, places))
+    assert (forest._Scored(codes, widths).mean_shares(grown) == want / len(trees)).all()
+    assert len(looked_up) <= len(trees) * max(1, 2**depth // 64) * 9
